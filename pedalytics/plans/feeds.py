@@ -20,8 +20,8 @@ DOCKLESS_COLUMNS = ["system", "fetched_at", "datetime", "station_id", "vehicle_t
                     "num_bikes_available", "is_renting"]
 
 
-def _base(spark: SparkSession, warehouse: str | None) -> str:
-    return warehouse or store.default_warehouse(spark)
+def _base(spark: SparkSession, data_dir: str, warehouse: str | None) -> str:
+    return warehouse or store.default_warehouse(spark, data_dir)
 
 
 def load_registry(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,7 +73,7 @@ def feed_poll_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 def _ingest(spark, data_dir, warehouse, parse, feed, name, columns):
     reg = registry(spark, data_dir)
     docs = table(spark, data_dir, "feed_docs")
-    base = _base(spark, warehouse)
+    base = _base(spark, data_dir, warehouse)
     tracked = feeds.only_tracked(docs, reg)
     rows = parse(tracked).withColumn("fetch_date", F.to_date("fetched_at"))
     # Raw logs are partitioned by system and fetch date; a re-run over the
@@ -125,7 +125,7 @@ def approx_distinct_vehicles_daily(spark: SparkSession, data_dir: str, rsd: floa
 def refresh_vehicle_types(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Each system's current vehicle types, written as a new table version."""
     types = dim.refresh_vehicle_types(table(spark, data_dir, "feed_docs"))
-    base = os.path.join(_base(spark, warehouse), "dimensions")
+    base = os.path.join(_base(spark, data_dir, warehouse), "dimensions")
     version = store.write_dimension(types, base, "vehicle_types")
     return store.read_dimension(spark, base, "vehicle_types", version)
 
@@ -138,7 +138,7 @@ def refresh_stations(spark: SparkSession, data_dir: str, warehouse: str | None =
     """The station table refreshed from the latest documents, written as a
     new version (the previous one stays readable)."""
     stations = dim.refresh_stations(table(spark, data_dir, "station_list"), table(spark, data_dir, "feed_docs"))
-    base = os.path.join(_base(spark, warehouse), "dimensions")
+    base = os.path.join(_base(spark, data_dir, warehouse), "dimensions")
     version = store.write_dimension(stations, base, "stations")
     return store.read_dimension(spark, base, "stations", version)
 
@@ -156,6 +156,6 @@ def system_table_refresh(spark: SparkSession, data_dir: str, warehouse: str | No
     (no backup) as the system table."""
     hist = table(spark, data_dir, "trip_history").select("system", "datetime")
     systems = dim.system_table(registry(spark, data_dir), hist)
-    base = _base(spark, warehouse)
+    base = _base(spark, data_dir, warehouse)
     store.write_table(systems, base, "systems")
     return spark.read.parquet(os.path.join(base, "systems"))

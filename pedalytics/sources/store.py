@@ -13,6 +13,7 @@ readable.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.errors import AnalysisException
@@ -27,11 +28,15 @@ PARTITIONS = ["system", "feed", "year", "month"]
 FACT_COLUMNS = ["datetime", "station_id", "vehicle_type_id", "trips", "returns"]
 
 
-def default_warehouse(spark: SparkSession) -> str:
-    """Where jobs keep their tables unless told otherwise: a ``pedalytics``
-    folder in the session's SQL warehouse."""
-    base = spark.conf.get("spark.sql.warehouse.dir")
-    return base.rstrip("/") + "/pedalytics"
+def default_warehouse(spark: SparkSession, data_dir: str) -> str:
+    """Where jobs keep their tables unless told otherwise: a folder of the
+    session's SQL warehouse named after the source data folder, so that
+    deployments reading different sources never share tables."""
+    base = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    source = os.path.abspath(data_dir) if "://" not in data_dir else data_dir
+    tag = hashlib.sha1(source.encode("utf-8")).hexdigest()[:10]
+    name = os.path.basename(source.rstrip("/")) or "data"
+    return f"{base}/pedalytics/{name}-{tag}"
 
 
 def with_local_partitions(df: DataFrame, registry: DataFrame, feed: str | None = None) -> DataFrame:
