@@ -33,7 +33,7 @@ def read_registry(spark: SparkSession, path: str) -> DataFrame:
         F.coalesce(F.col("track_stations"), F.lit(True)).alias("track_stations"),
         F.coalesce(F.col("track_free_bikes"), F.lit(True)).alias("track_free_bikes"),
     ).select(*REGISTRY_COLUMNS)
-    return filled.join(F.broadcast(known_zones(spark)), "tz", "left_semi")
+    return filled.join(F.broadcast(known_zones(spark)), "tz", "left_semi").select(*REGISTRY_COLUMNS)
 
 
 def rejected_registry_rows(spark: SparkSession, path: str) -> DataFrame:
