@@ -32,7 +32,7 @@ def first_value(qs_pairs: Column, name: str) -> Column:
 
 
 def last_value(qs_pairs: Column, name: str) -> Column:
-    return F.element_at(F.filter(qs_pairs, lambda p: p["name"] == name), -1)["value"]
+    return F.try_element_at(F.filter(qs_pairs, lambda p: p["name"] == name), F.lit(-1))["value"]
 
 
 def encode(text: Column) -> Column:
@@ -50,7 +50,7 @@ def cleaned(qs_pairs: Column, drop: str = "key") -> Column:
         names,
         lambda n: F.concat(
             encode(n), F.lit("="),
-            encode(F.element_at(F.filter(kept, lambda p: p["name"] == n), -1)["value"]),
+            encode(F.try_element_at(F.filter(kept, lambda p: p["name"] == n), F.lit(-1))["value"]),
         ),
     )
     return F.array_join(rendered, "&")

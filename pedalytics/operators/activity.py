@@ -145,27 +145,28 @@ def activity_total(
     )
 
 
-def period_end(t1: _dt.datetime, freq: str) -> _dt.datetime:
-    """Last hour of the period of ``freq`` containing ``t1``."""
+def period_range(t1, freq: str) -> tuple[_dt.datetime, _dt.datetime]:
+    """First and last hour of the period of ``freq`` containing ``t1``."""
     t1 = _wall(t1)
     if freq == "h":
-        return t1
+        return t1, t1
     if freq == "d":
-        return t1.replace(hour=23)
+        day = t1.replace(hour=0)
+        return day, day.replace(hour=23)
     if freq == "m":
-        nxt = (t1.replace(day=28) + _dt.timedelta(days=4)).replace(day=1)
-        return (nxt - _dt.timedelta(days=1)).replace(hour=23)
+        first = t1.replace(day=1, hour=0)
+        nxt = (first.replace(day=28) + _dt.timedelta(days=4)).replace(day=1)
+        return first, (nxt - _dt.timedelta(days=1)).replace(hour=23)
     if freq == "y":
-        return t1.replace(month=12, day=31, hour=23)
+        return t1.replace(month=1, day=1, hour=0), t1.replace(month=12, day=31, hour=23)
     raise ValueError(f"unknown frequency {freq!r}")
 
 
 def period_bounds(t1, t2=None, freq: str = "h") -> tuple[str, str]:
-    """Local hour bounds for a query: with no end, the hour, day, month or
-    year containing ``t1``; reversed bounds are swapped; minutes and zones
-    of the inputs are ignored."""
-    a = _wall(t1)
-    b = _wall(t2) if t2 is not None else period_end(a, freq)
+    """Local hour bounds for a query: with no end, the whole hour, day,
+    month or year containing ``t1``; reversed bounds are swapped; minutes
+    and zones of the inputs are ignored."""
+    a, b = (_wall(t1), _wall(t2)) if t2 is not None else period_range(t1, freq)
     if b < a:
         a, b = b, a
     return a.strftime("%Y%m%d%H"), b.strftime("%Y%m%d%H")
