@@ -57,7 +57,9 @@ def snapshot_deltas(snapshots: DataFrame, keys=STATION_KEYS) -> DataFrame:
     """Per reading: the averaged count, the system's next poll, the delta to
     the same key's reading there, and its split into trips and returns."""
     keys = list(keys)
-    per_key = readings(snapshots, keys)
+    # One hash partitioning by (system, *keys) serves both the averaging
+    # aggregate and the per-key window, so the raw rows are shuffled once.
+    per_key = readings(snapshots.repartition("system", *keys), keys)
     per_key = per_key.join(next_poll_times(per_key), ["system", "datetime"], "inner")
     following = Window.partitionBy("system", *keys).orderBy("datetime")
     per_key = per_key.withColumn("_next_dt", F.lead("datetime").over(following)).withColumn(
@@ -84,8 +86,9 @@ def station_trips(snapshots: DataFrame, registry: DataFrame) -> DataFrame:
     reading in the bucket; zero rows stay.  Unregistered systems drop out.
     """
     located = with_zone(snapshots.select("system", "datetime", *STATION_KEYS, "num_bikes_available"), registry)
-    deltas = snapshot_deltas(located.drop("tz"), STATION_KEYS)
-    return hourly_sum(with_zone(deltas, registry), list(STATION_KEYS))
+    # the zone depends only on the system, so carrying it as a key is free
+    deltas = snapshot_deltas(located, ["tz", *STATION_KEYS])
+    return hourly_sum(deltas, list(STATION_KEYS))
 
 
 def hourly_sum(deltas: DataFrame, keys: list[str]) -> DataFrame:
@@ -119,7 +122,7 @@ def free_bike_trips(free_snapshots: DataFrame, registry: DataFrame, key: str = "
     coordinate mode the output station is NULL and all positions are summed;
     in station mode several positions of one station are averaged.
     """
-    snaps = with_zone(free_snapshots, registry).drop("tz")
+    snaps = with_zone(free_snapshots, registry)
     if key == "auto":
         modes = bounded_broadcast(choose_location_key(snaps).select("system", "mode"))
         snaps = snaps.join(modes, "system", "inner")
@@ -129,15 +132,15 @@ def free_bike_trips(free_snapshots: DataFrame, registry: DataFrame, key: str = "
     else:
         raise ValueError(f"unknown location key {key!r}")
     keyed = snaps.select(
-        "system", "datetime",
+        "system", "tz", "datetime",
         F.when(~by_coords, F.col("station_id")).alias("station_id"),
         F.when(by_coords, F.col("lat")).alias("_lat"),
         F.when(by_coords, F.col("lon")).alias("_lon"),
         "vehicle_type_id", "num_bikes_available",
     )
-    keys = ["station_id", "_lat", "_lon", "vehicle_type_id"]
+    keys = ["tz", "station_id", "_lat", "_lon", "vehicle_type_id"]
     deltas = snapshot_deltas(keyed, keys)
-    return hourly_sum(with_zone(deltas, registry), ["station_id", "vehicle_type_id"])
+    return hourly_sum(deltas, ["station_id", "vehicle_type_id"])
 
 
 def rollup(hourly: DataFrame, registry: DataFrame, unit: str = "day", keys=STATION_KEYS) -> DataFrame:

@@ -5,8 +5,7 @@ import tempfile
 import pytest
 
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
-
-from pedalytics.session import build_session  # noqa: E402
+build_session = __import__("pedalytics.session", fromlist=["build_session"]).build_session
 
 
 def data_root() -> str:
