@@ -57,9 +57,9 @@ def snapshot_deltas(snapshots: DataFrame, keys=STATION_KEYS) -> DataFrame:
     """Per reading: the averaged count, the system's next poll, the delta to
     the same key's reading there, and its split into trips and returns."""
     keys = list(keys)
-    # One hash partitioning by (system, *keys) serves both the averaging
-    # aggregate and the per-key window, so the raw rows are shuffled once.
-    per_key = readings(snapshots.repartition("system", *keys), keys)
+    # Duplicates are averaged with a partial (map-side) aggregate first;
+    # it shrinks the rows before the per-key window's shuffle.
+    per_key = readings(snapshots, keys)
     per_key = per_key.join(next_poll_times(per_key), ["system", "datetime"], "inner")
     following = Window.partitionBy("system", *keys).orderBy("datetime")
     per_key = per_key.withColumn("_next_dt", F.lead("datetime").over(following)).withColumn(
