@@ -309,8 +309,24 @@ def parse_system_information(docs: DataFrame) -> DataFrame:
     )
 
 
-def latest_documents(parsed: DataFrame) -> DataFrame:
-    """Rows of each system's latest parsed document (by fetched_at), where
-    ``parsed`` has one row per entry and a ``_doc`` id per document."""
-    latest = parsed.groupBy("system").agg(F.max_by("_doc", "fetched_at").alias("_doc"))
-    return parsed.join(latest, ["system", "_doc"], "left_semi")
+_ENTRY_ARRAYS = {
+    "station_information": (fj.STATION_INFORMATION, lambda j: F.coalesce(j["data"]["stations"], j["stations"])),
+    "station_status": (fj.STATION_STATUS, lambda j: j["data"]["stations"]),
+    "vehicle_types": (fj.VEHICLE_TYPES, lambda j: j["data"]["vehicle_types"]),
+}
+
+
+def latest_successful(docs: DataFrame, feed_name: str) -> DataFrame:
+    """(system, fetched_at) of each system's latest successful document of
+    a feed: HTTP 200 and a JSON object holding the feed's array (which may
+    be empty)."""
+    schema, array = _ENTRY_ARRAYS[feed_name]
+    parsed = _successful(docs, [feed_name]).select("system", "fetched_at", fj.parse(F.col("payload"), schema).alias("j"))
+    ok = parsed.where(fj.is_object(F.col("j")) & array(F.col("j")).isNotNull())
+    return ok.groupBy("system").agg(F.max("fetched_at").alias("fetched_at"))
+
+
+def latest_documents(parsed: DataFrame, docs: DataFrame, feed_name: str) -> DataFrame:
+    """Entry rows of ``parsed`` that come from each system's latest
+    successful document of ``feed_name``."""
+    return parsed.join(latest_successful(docs, feed_name), ["system", "fetched_at"], "left_semi")
