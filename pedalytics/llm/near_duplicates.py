@@ -7,7 +7,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pedalytics.llm.common import checkpointed, small
@@ -19,16 +19,22 @@ SHINGLE = 5
 CHUNK = 7
 #: The chance that a pair right at the similarity threshold differs too much in every chunk.
 MISSED = 1e-5
-#: Signature bits compared before two texts are, and how many may differ. A pair at a similarity of
-#: 0.8 differs in 6.4 of 64 on average, and in more than 21 once in ten million times.
-SKETCH_BITS, SKETCH_ERRORS = 64, 21
+#: Bits of a text's parity, which bounds how many shingles two texts can share.
+PARITY_BITS = 512
+PARITY = [f"parity{i}" for i in range(PARITY_BITS // 64)]
 
 
 def chunks(percent: int) -> int:
     """How many chunks a signature needs to find pairs of that similarity."""
     same = percent / 100
     found = same**CHUNK + CHUNK * (1 - same) * same ** (CHUNK - 1)
-    return max(math.ceil(math.log(MISSED) / math.log(1 - found)), -(-SKETCH_BITS // CHUNK)) if found < 1 else -(-SKETCH_BITS // CHUNK)
+    return math.ceil(math.log(MISSED) / math.log(1 - found)) if found < 1 else 1
+
+
+def can_link(percent: int) -> Column:
+    """Whether texts a and b can share enough shingles, as far as sizes and parities tell."""
+    odd = sum((F.bit_count(F.col(f"{p}_a").bitwiseXOR(F.col(f"{p}_b"))) for p in PARITY), F.lit(0))
+    return odd * (100 + percent) <= (100 - percent) * (F.col("n_shingles_a") + F.col("n_shingles_b"))
 
 
 def shingle_sets(batch: pa.RecordBatch) -> list[np.ndarray]:
@@ -54,12 +60,12 @@ def shingle_sets(batch: pa.RecordBatch) -> list[np.ndarray]:
 
 
 def signatures(documents: DataFrame, percent: int) -> DataFrame:
-    """doc_id, n_shingles, set_id, sketch and keys of every document.
+    """doc_id, n_shingles, set_id, parity and keys of every document.
 
     The signature holds 16 bits of each of CHUNK * chunks minima. Every chunk gives CHUNK keys, each
     leaving out one value, so two signatures that differ in at most one value of some chunk share a
     key. By the pigeonhole principle all pairs that differ in fewer than twice as many values as
-    there are chunks do. `sketch` is one bit of each of the first minima.
+    there are chunks do. The parity has the bits that an odd number of shingles set.
     """
     count = chunks(percent)
     random = np.random.default_rng(5)
@@ -75,20 +81,21 @@ def signatures(documents: DataFrame, percent: int) -> DataFrame:
                     for start in range(0, len(shingles), 4096):
                         least[row] = np.minimum(least[row], (shingles[start:start + 4096, None] * factors).min(0))
                 values = mix(least)
-                bits = np.packbits((values[:, :SKETCH_BITS] >> np.uint64(20) & np.uint64(1)).astype(bool), axis=1)
                 parts = ((values & np.uint64(0xFFFF)) + np.uint64(1)) * weights
                 chunk = parts.reshape(len(sets), count, CHUNK).sum(2, dtype=np.uint64)
                 keys = mix((np.repeat(chunk, CHUNK, 1) - parts) ^ names)
+                odd = np.array([np.bincount((x & np.uint64(PARITY_BITS - 1)).astype(np.int64), minlength=PARITY_BITS) & 1 for x in sets], bool)
+                parity = np.packbits(odd, axis=1).view(np.uint64)
                 filled = np.array([len(x) > 0 for x in sets])
                 yield pa.RecordBatch.from_arrays([
                     batch.column("doc_id"), pa.array([len(x) for x in sets], pa.int64()),
                     signed(np.array([mix(x).sum(dtype=np.uint64) for x in sets], np.uint64)),
-                    signed(np.ascontiguousarray(bits).view(np.uint64).ravel()),
-                    lists(signed(keys[filled].ravel()), np.concatenate([[0], np.cumsum(filled)]) * len(factors))],
-                    ["doc_id", "n_shingles", "set_id", "sketch", "keys"])
+                    lists(signed(keys[filled].ravel()), np.concatenate([[0], np.cumsum(filled)]) * len(factors)),
+                    *[signed(np.ascontiguousarray(column)) for column in parity.T]],
+                    ["doc_id", "n_shingles", "set_id", "keys", *PARITY])
 
     return documents.select("doc_id", "text").mapInArrow(
-        sign, "doc_id long, n_shingles long, set_id long, sketch long, keys array<long>")
+        sign, "doc_id long, n_shingles long, set_id long, keys array<long>, " + ", ".join(f"{p} long" for p in PARITY))
 
 
 def confirmed(pairs: DataFrame, documents: DataFrame, percent: int) -> DataFrame:
@@ -112,36 +119,41 @@ def near_duplicates(documents: DataFrame, percent: int = 80, hub_rounds: int = 2
 
     Documents are linked if their sets of five-word shingles have a Jaccard similarity of at least
     `percent` hundredths; component_id is the smallest doc_id that links reach. Documents with equal
-    sets are taken together first. Then each document is compared with one hub per round, the
-    smallest of those that share a key with it, which joins large groups without comparing all
-    their pairs. What shares a key but is still in different components is compared pair by pair.
+    sets are taken together first. Then each document is compared with one hub per round: every key has
+    one, and the document takes the first that can be similar enough. That joins large groups
+    without comparing all their pairs. What shares a key but is still in different components is
+    compared pair by pair, unless the parities show that too few shingles can be shared.
 
     Documents without words are linked with nothing. Rows with a null doc_id are linked with
     nothing and have no component; rows that share a doc_id count as one document.
     """
     signed_documents = checkpointed(signatures(documents, percent))
     classes = signed_documents.where("doc_id is not null and n_shingles > 0").groupBy("set_id").agg(
-        F.min("doc_id").alias("node"), F.min_by(F.struct("n_shingles", "sketch", "keys"), "doc_id").alias("of"))
-    rows = classes.select("node", "of.n_shingles", "of.sketch", F.explode("of.keys").alias("key"))
+        F.min("doc_id").alias("node"), F.min_by("keys", "doc_id").alias("keys"))
+    rows = classes.select("node", F.explode("keys").alias("key"))
     shared = rows.groupBy("key").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high").select("key")
     rows = checkpointed(rows.join(shared, "key"))
+    parities = checkpointed(signed_documents.where("doc_id is not null and n_shingles > 0")
+                            .select(F.col("doc_id").alias("node"), "n_shingles", *PARITY).distinct())
     links = groups = None
     for turn in range(hub_rounds + 1):
         placed = rows.withColumn("group", F.col("node")) if groups is None else (
             rows.join(groups.withColumnRenamed("component", "group"), "node", "left")
             .withColumn("group", F.coalesce("group", "node")))
-        open_keys = placed.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high"),
-                                              F.min_by("node", F.struct(F.xxhash64("group", F.lit(turn)), "node")).alias("hub"),
-                                              F.min_by("group", F.struct(F.xxhash64("group", F.lit(turn)), "node")).alias("hub_group")).where("low < high")
+        chosen = F.struct(F.xxhash64("group", F.lit(turn)), F.xxhash64("node", F.lit(turn)), F.struct("node", "group").alias("row"))
+        open_keys = placed.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high"), F.min(chosen).alias("hub"))
+        open_keys = open_keys.where("low < high").select("key", F.col("hub.row").alias("hub"))
         placed = placed.join(open_keys, "key")
         if turn < hub_rounds:
-            pairs = placed.where("group <> hub_group").groupBy("node").agg(F.min("hub").alias("b")).withColumnRenamed("node", "a")
+            near = placed.where(F.col("group") != F.col("hub.group")).select(F.col("node").alias("a"), F.col("hub.node").alias("b")).distinct()
+            left, right = (parities.select(*[F.col(c).alias(f"{c}_{side}") for c in parities.columns]) for side in "ab")
+            near = (near.join(left, F.col("a") == F.col("node_a")).join(right, F.col("b") == F.col("node_b"))
+                    .where(can_link(percent)))
+            pairs = near.groupBy("a").agg(F.min("b").alias("b"))
         else:
-            left, right = (placed.select("key", *[F.col(c).alias(f"{c}_{side}") for c in ("node", "group", "n_shingles", "sketch")]) for side in "ab")
-            near = ((F.col("group_a") < F.col("group_b"))
-                    & (100 * F.least("n_shingles_a", "n_shingles_b") >= percent * F.greatest("n_shingles_a", "n_shingles_b"))
-                    & (F.bit_count(F.col("sketch_a").bitwiseXOR(F.col("sketch_b"))) <= SKETCH_ERRORS))
-            pairs = left.join(right, "key").where(near).select(F.col("node_a").alias("a"), F.col("node_b").alias("b")).distinct()
+            placed = placed.join(parities, "node")
+            left, right = (placed.select("key", *[F.col(c).alias(f"{c}_{side}") for c in ("node", "group", "n_shingles", *PARITY)]) for side in "ab")
+            pairs = left.join(right, "key").where((F.col("group_a") < F.col("group_b")) & can_link(percent)).select(F.col("node_a").alias("a"), F.col("node_b").alias("b")).distinct()
         found = confirmed(checkpointed(pairs), documents, percent)
         links = checkpointed(found if links is None else links.union(found))
         groups = components(links)
