@@ -19,7 +19,7 @@ END = np.uint64(0x5851F42D4C957F2D)
 #: Counts are kept as the number of times this factor goes into them.
 FACTOR = 1.5
 LEVELS = 64
-BITS_PER_ENTRY, PROBES = 12, 4
+BITS_PER_ENTRY, PROBES = 8, 4
 #: The filter is never larger than this; beyond it there are fewer bits for each entry.
 FILTER_BYTES = 256 << 20
 SEGMENTS = 512
@@ -168,6 +168,7 @@ def scored(documents: DataFrame, training: DataFrame) -> DataFrame:
     parts = checkpointed(documents.select("doc_id", "text").mapInArrow(
         score, "doc_id long, n_tokens long, head_known long, head_score double, score double, rare array<long>")
         .withColumn("row", F.monotonically_increasing_id()))
+    shared.destroy()  # the scores are stored
     tail = vocabulary.where(F.col("n") < least)
     rare = (parts.select("row", F.explode("rare").alias("word")).join(tail, "word", "left").groupBy("row").agg(
         F.count("n").alias("tail_known"), F.sum(F.log10((F.coalesce("n", F.lit(0)) + 0.5) / F.lit(below))).alias("tail_score")))
