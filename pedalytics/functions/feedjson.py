@@ -1,8 +1,8 @@
 """JSON schemas of the GBFS documents and expressions over them.
 
-Fields whose JSON type varies between feeds (``last_updated`` as epoch
-seconds or RFC 3339 text, ``is_renting`` as 0/1 or true/false) are read as
-strings, which keeps the raw token text, and converted afterwards.
+Every leaf field is read as a string, which keeps the raw token text, and
+converted afterwards: a field of an unexpected type then costs only its own
+value, not the document.
 """
 
 from __future__ import annotations
@@ -17,21 +17,21 @@ _FEED_LIST = "array<struct<name: string, url: string>>"
 DISCOVERY = f"data struct<en: struct<feeds: {_FEED_LIST}>, feeds: {_FEED_LIST}>, {CORRUPT} string"
 
 _STATION_STATUS = (
-    "struct<station_id: string, num_bikes_available: bigint, is_renting: string, last_reported: string, "
-    "last_updated: string, vehicle_types_available: array<struct<vehicle_type_id: string, count: bigint>>>"
+    "struct<station_id: string, num_bikes_available: string, is_renting: string, last_reported: string, "
+    "last_updated: string, vehicle_types_available: array<struct<vehicle_type_id: string, count: string>>>"
 )
 STATION_STATUS = f"data struct<stations: array<{_STATION_STATUS}>>, {CORRUPT} string"
 
 _VEHICLE = (
     "struct<bike_id: string, vehicle_id: string, station_id: string, vehicle_type_id: string, "
-    "lat: double, lon: double>"
+    "lat: string, lon: string>"
 )
 FREE_BIKES = (
     f"last_updated string, data struct<bikes: array<{_VEHICLE}>, vehicles: array<{_VEHICLE}>>, "
     f"bikes array<{_VEHICLE}>, vehicles array<{_VEHICLE}>, {CORRUPT} string"
 )
 
-_STATION_INFO = "array<struct<station_id: string, name: string, lat: double, lon: double>>"
+_STATION_INFO = "array<struct<station_id: string, name: string, lat: string, lon: string>>"
 STATION_INFORMATION = f"data struct<stations: {_STATION_INFO}>, stations {_STATION_INFO}, {CORRUPT} string"
 
 VEHICLE_TYPES = (
@@ -62,6 +62,12 @@ def is_object(parsed: Column) -> Column:
     return parsed.isNotNull() & parsed[CORRUPT].isNull()
 
 
+def number(text: Column, kind: str = "double") -> Column:
+    """A count or coordinate; text that is no number gives NULL."""
+    value = text.try_cast("double")
+    return value if kind == "double" else value.try_cast(kind)
+
+
 def feed_time(text: Column) -> Column:
     """A feed timestamp given as epoch seconds or as RFC 3339 text."""
     numeric = F.regexp_like(text, F.lit(r"^\s*-?[0-9]+(\.[0-9]+)?\s*$"))

@@ -9,9 +9,16 @@ day, month and year buckets go through local midnight.
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+
+def instant(value: _dt.datetime) -> Column:
+    """A timestamp literal; a datetime without a zone is in UTC, wherever the job is started."""
+    return F.lit(value if value.tzinfo else value.replace(tzinfo=_dt.timezone.utc)).cast("timestamp")
+
 _HOUR_MICROS = 3_600 * 1_000_000
 
 FREQ_UNITS = {"h": "hour", "d": "day", "m": "month", "y": "year"}

@@ -64,9 +64,9 @@ def filter_activity(
     cols = df.columns
     start_wall, end_wall = _wall(start), _wall(end)
     if start_wall is not None:
-        df = df.where(F.col("datetime") >= F.lit(start_wall - _EARLIEST_OFFSET).cast("timestamp"))
+        df = df.where(F.col("datetime") >= timeutil.instant(start_wall - _EARLIEST_OFFSET))
     if end_wall is not None:
-        df = df.where(F.col("datetime") <= F.lit(end_wall + _LATEST_OFFSET).cast("timestamp"))
+        df = df.where(F.col("datetime") <= timeutil.instant(end_wall + _LATEST_OFFSET))
     if "year" in cols and "month" in cols:
         if start_wall is not None:
             df = df.where(month_index("year", "month") >= start_wall.year * 12 + start_wall.month)

@@ -82,19 +82,27 @@ def _failure_text(reason: Column) -> Column:
     )
 
 
+def _has_status_array() -> Column:
+    """Whether a status document's payload is an object with its feed's array."""
+    station = fj.parse(F.col("payload"), fj.STATION_STATUS)
+    free = fj.parse(F.col("payload"), fj.FREE_BIKES)
+    found = F.when(F.col("feed_name") == "station_status", fj.is_object(station) & station["data"]["stations"].isNotNull())
+    return F.coalesce(found.otherwise(fj.is_object(free) & _status_array(F.col("feed_name"), free).isNotNull()), F.lit(False))
+
+
+def failed_status_documents(docs: DataFrame) -> DataFrame:
+    """Status documents that give no snapshot: the rejected ones and those without their feed's array."""
+    reason = F.coalesce(rejection_reason(docs), F.when(~_has_status_array(), F.lit("no_feed_array")))
+    return docs.select(*DOC_COLUMNS, reason.alias("reason")).where("reason is not null")
+
+
 def poll_outcomes(docs: DataFrame, registry: DataFrame) -> DataFrame:
     """One outcome per landed status fetch: ok true, ok false with an error,
     or ok NULL for an untracked system or feed."""
     status = docs.where(F.col("feed_name").isin(*fj.STATUS_FEEDS))
-    station = fj.parse(F.col("payload"), fj.STATION_STATUS)
-    free = fj.parse(F.col("payload"), fj.FREE_BIKES)
-    is_station = F.col("feed_name") == "station_status"
-    has_array = F.when(is_station, fj.is_object(station) & station["data"]["stations"].isNotNull()).otherwise(
-        fj.is_object(free) & _status_array(F.col("feed_name"), free).isNotNull()
-    )
     pairs = bounded_broadcast(tracked_feeds(registry).withColumn("_tracked", F.lit(True)))
     rows = status.withColumn("feed", _feed_of(F.col("feed_name"))).join(pairs, ["system", "feed"], "left")
-    ok = (F.col("http_status") == 200) & F.col("payload").isNotNull() & F.coalesce(has_array, F.lit(False))
+    ok = (F.col("http_status") == 200) & F.col("payload").isNotNull() & _has_status_array()
     reason = (
         F.when(F.col("http_status").isNull(), F.lit("timeout"))
         .when(F.col("http_status") != 200, F.lit("http error"))
@@ -152,7 +160,7 @@ def parse_station_status(docs: DataFrame) -> DataFrame:
         F.struct(
             F.col("_spos"), F.col("_tpos"),
             F.coalesce(fj.feed_time(F.col("s.last_updated")), F.col("fetched_at")).alias("datetime"),
-            F.col("t.count").alias("num_bikes_available"),
+            fj.number(F.col("t.count"), "bigint").alias("num_bikes_available"),
             fj.flag(F.col("s.is_renting")).alias("is_renting"),
         ).alias("_row"),
     )
@@ -174,7 +182,8 @@ def _vehicles(docs: DataFrame) -> DataFrame:
     return parsed.select(
         "system", "fetched_at", "_doc",
         F.coalesce(fj.feed_time(F.col("j.last_updated")), F.col("fetched_at")).alias("datetime"),
-        _status_array(F.col("feed_name"), F.col("j")).alias("v"),
+        F.transform(_status_array(F.col("feed_name"), F.col("j")), lambda x: x.withField(
+            "lat", fj.number(x["lat"])).withField("lon", fj.number(x["lon"]))).alias("v"),
         fj.is_object(F.col("j")).alias("_object"),
     ).where(F.col("_object") & F.col("v").isNotNull()).drop("_object")
 
@@ -236,10 +245,8 @@ def discover_feeds(docs: DataFrame) -> DataFrame:
     """URLs of the six tracked feeds from each system's latest successful
     discovery document: ``data.en.feeds`` if ``data`` has ``en``, else a
     plain ``data.feeds`` list; the first entry of a name wins."""
-    ok = _successful(docs, ["gbfs"]).select(
-        "system", "fetched_at", fj.parse(F.col("payload"), fj.DISCOVERY).alias("j")
-    ).where(fj.is_object(F.col("j")))
-    latest = _latest(ok)
+    ok = _successful(docs, ["gbfs"]).where(F.json_object_keys("payload").isNotNull()).select("system", "fetched_at", "payload")
+    latest = _latest(ok).select("system", fj.parse(F.col("payload"), fj.DISCOVERY).alias("j"))
     feeds = F.when(F.col("j.data.en").isNotNull(), F.col("j.data.en.feeds")).otherwise(F.col("j.data.feeds"))
     entries = latest.select("system", F.posexplode(feeds).alias("pos", "f")).where(
         F.col("f.name").isin(*fj.DISCOVERED_FEEDS)
@@ -285,7 +292,8 @@ def parse_station_information(docs: DataFrame) -> DataFrame:
     ).where(fj.is_object(F.col("j")))
     stations = F.coalesce(F.col("j.data.stations"), F.col("j.stations"))
     return parsed.select("system", "fetched_at", "_doc", F.posexplode(stations).alias("pos", "s")).select(
-        "system", "fetched_at", "_doc", "pos", "s.station_id", "s.name", "s.lat", "s.lon"
+        "system", "fetched_at", "_doc", "pos", "s.station_id", "s.name",
+        fj.number(F.col("s.lat")).alias("lat"), fj.number(F.col("s.lon")).alias("lon"),
     )
 
 
@@ -316,17 +324,18 @@ _ENTRY_ARRAYS = {
 }
 
 
-def latest_successful(docs: DataFrame, feed_name: str) -> DataFrame:
-    """(system, fetched_at) of each system's latest successful document of
-    a feed: HTTP 200 and a JSON object holding the feed's array (which may
-    be empty)."""
+def latest_documents(docs: DataFrame, feed_name: str) -> DataFrame:
+    """One document per system: its latest successful one of a feed, with
+    HTTP 200 and a JSON object holding the feed's array (which may be empty).
+    Of documents fetched at the same time, any one."""
     schema, array = _ENTRY_ARRAYS[feed_name]
-    parsed = _successful(docs, [feed_name]).select("system", "fetched_at", fj.parse(F.col("payload"), schema).alias("j"))
-    ok = parsed.where(fj.is_object(F.col("j")) & array(F.col("j")).isNotNull())
-    return ok.groupBy("system").agg(F.max("fetched_at").alias("fetched_at"))
+    parsed = _successful(docs, [feed_name]).withColumn("_j", fj.parse(F.col("payload"), schema))
+    ok = parsed.where(fj.is_object(F.col("_j")) & array(F.col("_j")).isNotNull())
+    return _latest(ok.select(*DOC_COLUMNS))
 
 
-def latest_documents(parsed: DataFrame, docs: DataFrame, feed_name: str) -> DataFrame:
-    """Entry rows of ``parsed`` that come from each system's latest
-    successful document of ``feed_name``."""
-    return parsed.join(latest_successful(docs, feed_name), ["system", "fetched_at"], "left_semi")
+def disabled_stations(docs: DataFrame) -> DataFrame:
+    """Stations with any entry in the station_status documents that does not rent."""
+    parsed = docs.select("system", fj.parse(F.col("payload"), fj.STATION_STATUS).alias("j"))
+    entries = parsed.select("system", F.explode("j.data.stations").alias("s"))
+    return entries.where(fj.flag(F.col("s.is_renting")) == F.lit(False)).select("system", "s.station_id").distinct()

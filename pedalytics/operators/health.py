@@ -160,7 +160,7 @@ def latest_updates(registry: DataFrame, outcomes: DataFrame) -> DataFrame:
 
 
 def _age(as_of: _dt.datetime):
-    return F.unix_seconds(F.lit(as_of).cast("timestamp")) - F.unix_seconds(F.col("latest_update"))
+    return F.unix_seconds(timeutil.instant(as_of)) - F.unix_seconds(F.col("latest_update"))
 
 
 def system_freshness(
@@ -175,12 +175,8 @@ def system_freshness(
     fleet = systems.agg(
         F.coalesce(F.bool_or(~F.col("stale")), F.lit(False)).alias("fleet_active"),
         F.max("latest_update").alias("newest_update"),
-    ).first()
-    return systems.select(
-        "system", "latest_update", "stale",
-        F.lit(fleet["fleet_active"]).alias("fleet_active"),
-        F.lit(fleet["newest_update"]).cast("timestamp").alias("newest_update"),
     )
+    return systems.join(fleet).select("system", "latest_update", "stale", "fleet_active", "newest_update")
 
 
 def system_report(

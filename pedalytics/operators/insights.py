@@ -62,9 +62,9 @@ def recent_hourly_series(hourly: DataFrame, registry: DataFrame, as_of: _dt.date
     # cheap literal bounds first (pushed into the scan), exact per-zone ones after
     lo = as_of.replace(tzinfo=None) - _dt.timedelta(days=days + 2)
     hi = as_of.replace(tzinfo=None) + _dt.timedelta(days=2)
-    rows = hourly.where(F.col("datetime").between(F.lit(lo).cast("timestamp"), F.lit(hi).cast("timestamp")))
+    rows = hourly.where(F.col("datetime").between(timeutil.instant(lo), timeutil.instant(hi)))
     rows = with_zone(rows, tracked)
-    today = F.to_date(timeutil.local_wall(F.lit(as_of).cast("timestamp"), F.col("tz")))
+    today = F.to_date(timeutil.local_wall(timeutil.instant(as_of), F.col("tz")))
     t2 = timeutil.local_to_instant(F.to_timestamp(today) + F.expr("INTERVAL 23 HOURS"), F.col("tz"))
     t1 = timeutil.local_to_instant(F.to_timestamp(F.date_sub(today, days)) + F.expr("INTERVAL 23 HOURS"), F.col("tz"))
     return rows.where(F.col("datetime").between(t1, t2)).groupBy("system", "datetime").agg(sum_long("trips"))

@@ -71,27 +71,30 @@ def feed_poll_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _ingest(spark, data_dir, warehouse, parse, feed, name, columns):
+    """Append what the documents not yet logged hold.
+
+    All rows of a run carry its batch number, and the documents are logged
+    last. A run that stopped before that is repeated under the same number,
+    which replaces what it had written.
+    """
     reg = registry(spark, data_dir)
-    docs = table(spark, data_dir, "feed_docs")
+    docs = table(spark, data_dir, "feed_docs").where(F.col("feed_name").isin(*_names(feed)))
     base = _base(spark, data_dir, warehouse)
-    tracked = feeds.only_tracked(docs, reg)
-    rows = parse(tracked).withColumn("fetch_date", F.to_date("fetched_at"))
-    # Raw logs are partitioned by system and fetch date; a re-run over the
-    # same documents replaces those partitions instead of appending twice.
+    log = os.path.join(base, "raw", f"{name}_documents")
+    keys = ["system", "feed_name", "fetched_at"]
+    known = store.read_or_empty(spark, log, "system string, feed_name string, fetched_at timestamp, batch int")
+    batch = (known.agg(F.max("batch")).first()[0] or 0) + 1
+    new = docs.join(known.select(*keys), keys, "left_anti")
     root = os.path.join(base, "raw", name)
-    rows.select(*columns, "fetch_date").write.mode("overwrite").option(
-        "partitionOverwriteMode", "dynamic").partitionBy("system", "fetch_date").parquet(root)
-    outcomes = feeds.poll_outcomes(docs.where(F.col("feed_name").isin(*_names(feed))), reg)
-    outcomes.withColumn("fetch_date", F.to_date("polled_at")).write.mode("overwrite").option(
-        "partitionOverwriteMode", "dynamic").partitionBy("system", "feed", "fetch_date").parquet(
-        os.path.join(base, "raw", "poll_outcomes"))
-    quarantine = feeds.rejected_documents(docs.where(F.col("feed_name").isin(*_names(feed))))
-    quarantine.withColumn("fetch_date", F.to_date("fetched_at")).write.mode("overwrite").option(
-        "partitionOverwriteMode", "dynamic").partitionBy("system", "feed_name", "fetch_date").parquet(
-        os.path.join(base, "quarantine"))
-    written = spark.read.parquet(root)
-    touched = rows.select("system", "fetch_date").distinct()
-    return written.join(F.broadcast(touched), ["system", "fetch_date"], "left_semi").select(*columns)
+    rows = parse(feeds.only_tracked(new, reg)).select(*columns).withColumn("fetch_date", F.to_date("fetched_at"))
+    store.append_rows(rows, root, ["system", "fetch_date"], batch)
+    outcomes = feeds.poll_outcomes(new, reg).withColumn("fetch_date", F.to_date("polled_at"))
+    store.append_rows(outcomes, os.path.join(base, "raw", "poll_outcomes"), ["system", "feed", "fetch_date"], batch)
+    failed = feeds.failed_status_documents(new).withColumn("fetch_date", F.to_date("fetched_at"))
+    store.append_rows(failed, os.path.join(base, "quarantine"), ["system", "feed_name", "fetch_date"], batch)
+    store.append_rows(new.select(*keys).distinct(), log, [], batch)
+    days = docs.select("system", F.to_date("fetched_at").alias("fetch_date")).distinct()
+    return store.read_or_empty(spark, root, rows.schema).join(days, ["system", "fetch_date"], "left_semi").select(*columns)
 
 
 def _names(feed: str) -> list[str]:

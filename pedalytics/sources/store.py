@@ -19,6 +19,7 @@ import os
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from pedalytics.functions import timeutil
 from pedalytics.operators.common import sum_long, with_zone
@@ -57,7 +58,7 @@ def write_activity(df: DataFrame, registry: DataFrame, root: str, feed: str | No
     ``df`` under ``root``; every other partition is left as it is."""
     rows = with_local_partitions(df, registry, feed)
     (
-        rows.repartition(*PARTITIONS)
+        rows.hint("rebalance", *PARTITIONS)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*PARTITIONS)
@@ -65,15 +66,20 @@ def write_activity(df: DataFrame, registry: DataFrame, root: str, feed: str | No
     )
 
 
-def read_activity(spark: SparkSession, root: str, feed: str | None = None) -> DataFrame:
-    """Scan a stored grain.  A root that does not exist yet gives a typed
-    empty frame; any other read error propagates (never treated as empty)."""
+def read_or_empty(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
+    """A stored table, or no rows if its folder does not exist yet; any other error propagates."""
     try:
-        df = spark.read.schema(ACTIVITY_STORE).parquet(root)
+        return spark.read.schema(schema).parquet(path)
     except AnalysisException as err:
-        if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
+        if err.getCondition() != "PATH_NOT_FOUND":
             raise
-        df = spark.createDataFrame([], ACTIVITY_STORE)
+        return spark.createDataFrame([], schema)
+
+
+def read_activity(spark: SparkSession, root: str, feed: str | None = None) -> DataFrame:
+    """Scan a stored grain.  A root that does not exist yet gives a typed
+    empty frame; any other read error propagates (never treated as empty)."""
+    df = read_or_empty(spark, root, ACTIVITY_STORE)
     if feed is not None:
         df = df.where(F.col("feed") == feed)
     return df
@@ -90,7 +96,7 @@ def rebuild_daily(
     """Recompute the daily partitions of the touched local months from the
     stored hourly rows.  A local day lies in one local month, so a month's
     days depend only on that month's hours."""
-    hours = read_activity(spark, hourly_root).join(F.broadcast(touched), PARTITIONS, "left_semi")
+    hours = read_activity(spark, hourly_root).join(touched, PARTITIONS, "left_semi")
     days = (
         with_zone(hours, registry)
         .withColumn("datetime", timeutil.day_start("datetime", "tz"))
@@ -99,7 +105,7 @@ def rebuild_daily(
     )
     (
         days.select(*PARTITIONS, *FACT_COLUMNS)
-        .repartition(*PARTITIONS)
+        .hint("rebalance", *PARTITIONS)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*PARTITIONS)
@@ -108,10 +114,7 @@ def rebuild_daily(
 
 
 def _latest_version(spark: SparkSession, path: str) -> int:
-    try:
-        row = spark.read.parquet(path).agg(F.max("version")).first()
-    except AnalysisException:
-        return 0
+    row = read_or_empty(spark, path, "version int").agg(F.max("version")).first()
     return int(row[0] or 0)
 
 

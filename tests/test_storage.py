@@ -6,7 +6,7 @@ import os
 from pyspark.sql import functions as F
 
 from conftest import data_dir
-from pedalytics.plans import history, trips
+from pedalytics.plans import feeds, history, trips
 from pedalytics.plans.inputs import registry
 from pedalytics.schemas import ACTIVITY
 from pedalytics.sources import store
@@ -52,3 +52,45 @@ def test_dimension_versions_stay_readable(spark, tmp_path):
     assert (v1, v2) == (1, 2)
     assert [r.x for r in store.read_dimension(spark, root, "things").collect()] == ["b"]
     assert [r.x for r in store.read_dimension(spark, root, "things", 1).collect()] == ["a"]
+
+
+def copied(spark, folder, **tables):
+    """A data folder with the given tables and the registry and history of the smallest data."""
+    source = data_dir("sf0.001")
+    for name in ("bike_systems", "trip_history"):
+        tables.setdefault(name, spark.read.parquet(f"{source}/{name}.parquet"))
+    for name, df in tables.items():
+        df.write.mode("overwrite").parquet(f"{folder}/{name}.parquet")
+    return str(folder)
+
+
+def test_merging_a_grown_poll_log_equals_merging_it_whole(spark, tmp_path):
+    polls = spark.read.parquet(f"{data_dir('sf0.001')}/station_polls.parquet")
+    early = copied(spark, tmp_path / "early", station_polls=polls.where("datetime < timestamp'2024-11-02 10:00:00Z'"))
+    whole = copied(spark, tmp_path / "whole", station_polls=polls)
+    grown, once = str(tmp_path / "grown"), str(tmp_path / "once")
+    history.merge_hourly_increment(spark, early, warehouse=grown)
+    expected = totals(history.merge_hourly_increment(spark, whole, warehouse=once))
+    assert totals(history.merge_hourly_increment(spark, whole, warehouse=grown)) == expected
+
+
+def test_a_merge_that_stopped_is_made_good(spark, tmp_path, monkeypatch):
+    whole = data_dir("sf0.001")
+    expected = totals(history.merge_hourly_increment(spark, whole, warehouse=str(tmp_path / "once")))
+    with monkeypatch.context() as stopping:
+        stopping.setattr(store, "append_rows", lambda *args: 1 / 0)
+        try:
+            history.merge_hourly_increment(spark, whole, warehouse=str(tmp_path / "stopped"))
+        except ZeroDivisionError:
+            pass
+    assert totals(history.merge_hourly_increment(spark, whole, warehouse=str(tmp_path / "stopped"))) == expected
+
+
+def test_ingest_appends_new_documents_only(spark, tmp_path):
+    docs = spark.read.parquet(f"{data_dir('sf0.001')}/feed_docs.parquet")
+    first = docs.where(F.minute("fetched_at") < 30)
+    part, whole = copied(spark, tmp_path / "part", feed_docs=first), copied(spark, tmp_path / "whole", feed_docs=docs)
+    grown = str(tmp_path / "grown")
+    feeds.ingest_station_status(spark, part, warehouse=grown)
+    expected = feeds.ingest_station_status(spark, whole, warehouse=str(tmp_path / "once")).count()
+    assert [feeds.ingest_station_status(spark, whole, warehouse=grown).count() for _ in range(2)] == [expected, expected]

@@ -2,8 +2,6 @@
 
 import datetime as dt
 
-import pytest
-
 from pedalytics.operators import trips as tr
 
 T0 = dt.datetime(2024, 6, 1, 10, 0)
@@ -30,21 +28,18 @@ def totals(df):
     return sum(r.trips for r in rows), sum(r.returns for r in rows)
 
 
-@pytest.mark.parametrize(
-    "counts, expected",
-    [((5, 5), (0, 0)), ((5, 4), (1, 0)), ((4, 5), (0, 1)), ((5, 4, 3), (2, 0))],
-)
-def test_single_station(spark, counts, expected):
-    rows = [(at(5 * i), "A", "bike", n) for i, n in enumerate(counts)]
-    assert totals(tr.station_trips(polls(spark, rows), registry(spark))) == expected
+def test_every_change_between_polls_counts(spark):
+    dock = [12, 9, 9, 14, 13]
+    rows = [(at(7 * i), "harbour", "cargo", n) for i, n in enumerate(dock)]
+    assert totals(tr.station_trips(polls(spark, rows), registry(spark))) == (3 + 1, 5)
 
 
-def test_types_and_stations_are_separate(spark):
-    rows = [(at(0), "A", "ebike", 3), (at(5), "A", "ebike", 2), (at(0), "A", "bike", 5), (at(5), "A", "bike", 5),
-            (at(0), "B", "bike", 3), (at(5), "B", "bike", 4)]
-    out = {(r.station_id, r.vehicle_type_id): (r.trips, r.returns)
-           for r in tr.station_trips(polls(spark, rows), registry(spark)).collect()}
-    assert out == {("A", "ebike"): (1, 0), ("A", "bike"): (0, 0), ("B", "bike"): (0, 1)}
+def test_a_move_between_docks_is_a_trip_and_a_return(spark):
+    rows = [(at(20 * i), dock, kind, n) for dock, kind, counts in [
+        ("harbour", "cargo", (2, 1, 1)), ("harbour", "tandem", (6, 6, 4)), ("mill", "cargo", (0, 0, 1))]
+        for i, n in enumerate(counts)]
+    out = tr.station_trips(polls(spark, rows), registry(spark)).groupBy("station_id", "vehicle_type_id").sum("trips", "returns")
+    assert {tuple(r) for r in out.collect()} == {("harbour", "cargo", 1, 0), ("harbour", "tandem", 2, 0), ("mill", "cargo", 0, 1)}
 
 
 def test_empty_input_gives_no_rows(spark):

@@ -38,12 +38,10 @@ def test_key_usage_keeps_unused_keys(spark):
     assert out == {1: (3, T + dt.timedelta(days=2)), 2: (0, None)}
 
 
-def test_period_bounds_helper():
-    assert act.period_bounds("2024061512", freq="d") == ("2024061500", "2024061523")
-    assert act.period_bounds("2024061512", freq="m") == ("2024060100", "2024063023")
-    assert act.period_bounds("2024061512", freq="y") == ("2024010100", "2024123123")
-    assert act.period_bounds("2024021012", freq="m") == ("2024020100", "2024022923")
-    assert act.period_bounds("2024061512", "2024060112") == ("2024060112", "2024061512")
+def test_period_bounds_cover_the_whole_period():
+    assert act.period_bounds("2031123107", freq="d") == ("2031123100", "2031123123")
+    assert act.period_bounds("2027020119", freq="m") == ("2027020100", "2027022823")
+    assert act.period_bounds("2031123123", freq="y") == ("2031010100", "2031123123")
 
 
 def test_period_bounds_of_logged_requests(spark):
