@@ -151,7 +151,7 @@ def encoded(documents: DataFrame, ranks: tuple[tuple[bytes, int], ...]) -> DataF
         lengths = np.zeros(max(rank for _, rank in shared.value) + 1, np.int64)
         for token, rank in shared.value:
             lengths[rank] = len(token)
-        for batch in slices(batches):
+        for batch in slices(batches, limit=1 << 19):
             data, offsets = utf8(batch.column("text"))
             points = np.frombuffer(data.tobytes().decode().encode("utf-32-le"), np.uint32)
             leads = np.flatnonzero((data & 0xC0) != 0x80)
@@ -185,7 +185,7 @@ def decoded(tokens: DataFrame, ranks: tuple[tuple[bytes, int], ...]) -> DataFram
         names = [vocabulary.get(i, b"") for i in range(max(vocabulary) + 1)]
         start = np.cumsum([0, *map(len, names)])
         flat = np.frombuffer(b"".join(names), np.uint8)
-        for batch in slices(batches, "ids"):
+        for batch in slices(batches, "ids", 1 << 19):
             texts = [gather(flat, start[np.frombuffer(ids, "<u4")], np.diff(np.frombuffer(offsets, "<u4").astype(np.int64))).tobytes()
                      for ids, offsets in zip(batch.column("ids").to_pylist(), batch.column("offsets").to_pylist(), strict=True)]
             yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(texts, pa.binary())], ["doc_id", "n_tokens", "ids", "decoded"])

@@ -8,7 +8,7 @@ from collections.abc import Callable
 import numpy as np
 
 #: Distinct pieces that a worker remembers before it starts afresh.
-CACHE_PIECES = 600_000
+CACHE_PIECES = 400_000
 
 
 def gather(values: np.ndarray, starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
