@@ -11,7 +11,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pedalytics.llm.common import checkpointed, small
+from pedalytics.llm.common import checkpointed, small, stored
 from pedalytics.llm.pieces import gather
 from pedalytics.llm.words import lists, mix, signed, slices, utf8, words
 
@@ -147,15 +147,17 @@ def repeated_lines(documents: DataFrame, percent: int = 80) -> DataFrame:
     Rows with a null doc_id take no part; rows that share a doc_id count as one document.
     """
     ranks = documents.sparkSession.sparkContext.broadcast(word_ranks(documents))
-    lines = checkpointed(described_lines(documents, ranks, percent))
+    lines = stored(described_lines(documents, ranks, percent))
     place = F.struct("doc_id", "line")
-    classes = checkpointed(lines.groupBy("set_id").agg(
+    classes = stored(lines.groupBy("set_id").agg(
         F.min(place).alias("at"), F.count("*").alias("copies"), F.first("n").alias("n"), F.first("parity").alias("parity"),
         F.first("parity2").alias("parity2"), F.first("keys").alias("keys"), F.first("prefix").alias("prefix")))
     by_key = classes.select("at", "n", "parity", "parity2", F.explode("keys").alias("key"))
+    shared = checkpointed(by_key.groupBy("key").agg(F.count("*").alias("lines")).where("lines > 1").select("key"))
+    by_key = checkpointed(by_key.join(small(shared), "key"))
     line, draw = F.struct("at", "n", "parity", "parity2"), F.pmod(F.xxhash64("at"), F.lit(HUBS))
     firsts = F.array_compact(F.array(*[F.min(F.when(draw == i, line)) for i in range(HUBS)]))
-    hubs = by_key.groupBy("key").agg(firsts.alias("hubs"), F.count("*").alias("lines")).where("lines > 1").select("key", F.inline("hubs"))
+    hubs = by_key.groupBy("key").agg(firsts.alias("hubs")).select("key", F.inline("hubs"))
     near = (by_key.alias("b").join(hubs.alias("a"), "key")
             .where((F.col("a.at") < F.col("b.at")) & could_match(percent))
             .groupBy(F.col("b.at").alias("later")).agg(F.min("a.at").alias("earlier")))
@@ -164,9 +166,12 @@ def repeated_lines(documents: DataFrame, percent: int = 80) -> DataFrame:
     words_at = open_lines.select("at", "n", "parity", "parity2", F.coalesce("done", F.lit(False)).alias("done"), F.posexplode("prefix").alias("place", "word"))
     rest = F.least(F.col("a.n") - F.col("a.place"), F.col("b.n") - F.col("b.place"))
     far_enough = rest * (100 + percent) >= percent * (F.col("a.n") + F.col("b.n"))
-    pairs = (words_at.alias("a").join(words_at.alias("b"), (F.col("a.word") == F.col("b.word")) & (F.col("a.at") < F.col("b.at"))
-                                      & ~F.col("b.done") & far_enough & could_match(percent))
-             .select(F.col("a.at").alias("earlier"), F.col("b.at").alias("later")).distinct())
+    # Both sides need the same columns and no filter of their own, so Spark shuffles the words once for both.
+    shorter = (F.col("a.n") < F.col("b.n")) | ((F.col("a.n") == F.col("b.n")) & (F.col("a.at") < F.col("b.at")))
+    later_is_open = F.when(F.col("a.at") < F.col("b.at"), ~F.col("b.done")).otherwise(~F.col("a.done"))
+    pairs = (words_at.alias("a").join(words_at.alias("b"), (F.col("a.word") == F.col("b.word")) & shorter
+                                      & later_is_open & far_enough & could_match(percent))
+             .select(F.least("a.at", "b.at").alias("earlier"), F.greatest("a.at", "b.at").alias("later")).distinct())
     matched = matched.union(confirmed(pairs, documents, ranks, percent))
     gone = (classes.join(matched.withColumn("gone", F.lit(True)), F.col("at") == F.col("later"), "left")
             .where("gone or copies > 1").select("set_id", "at", F.coalesce("gone", F.lit(False)).alias("gone")))
