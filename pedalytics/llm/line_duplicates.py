@@ -19,8 +19,9 @@ from pedalytics.llm.words import lists, mix, signed, slices, utf8, words
 LEAST_WORDS = 5
 #: Words share this many counters, so the table of counts is small however many words there are.
 COUNTER_BITS = 18
-#: Keys by which a line finds a hub, each from the least of its words in two random orders.
+#: Keys by which a line finds a hub, each from the least of its words in KEY_WORDS random orders.
 HUB_KEYS = 4
+KEY_WORDS = 3
 #: Lines with the same key that can be hubs, each the first of a random part of them.
 HUBS = 2
 
@@ -75,7 +76,7 @@ def described_lines(documents: DataFrame, ranks: Broadcast, percent: int) -> Dat
     Two lines whose similarity is at least `percent` hundredths share a word of their prefixes,
     the rarest fifth or so of their words. A parity has the bits that an odd number of words set, which bounds how many words two lines share.
     """
-    seeds = np.random.default_rng(3).integers(0, 2**63, 2 * HUB_KEYS, dtype=np.uint64)
+    seeds = np.random.default_rng(3).integers(0, 2**63, (HUB_KEYS, KEY_WORDS), dtype=np.uint64)
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
@@ -90,8 +91,8 @@ def described_lines(documents: DataFrame, ranks: Broadcast, percent: int) -> Dat
             size, start = size[long], sets.bounds[:-1][long]
             prefix = size - -(-size * percent // 100) + 1
             rare = gather(sets.words, start, prefix).astype(np.uint32).view(np.int32)
-            least = [np.minimum.reduceat(mix(sets.words ^ seed), sets.bounds[:-1])[long] for seed in seeds]
-            keys = np.stack([mix(a * np.uint64(3) + b) for a, b in zip(least[::2], least[1::2], strict=True)], 1).ravel()
+            least = [[np.minimum.reduceat(mix(sets.words ^ seed), sets.bounds[:-1])[long] for seed in orders] for orders in seeds]
+            keys = np.stack([mix(sum(x * np.uint64(2 * i + 1) for i, x in enumerate(one))) for one in least], 1).ravel()
             yield pa.RecordBatch.from_arrays([
                 batch.column("doc_id").take(pa.array(sets.row[long])), pa.array(sets.line[long]), signed(names), pa.array(size),
                 *map(signed, parities), lists(signed(keys), np.arange(len(size) + 1) * HUB_KEYS),
@@ -149,15 +150,16 @@ def repeated_lines(documents: DataFrame, percent: int = 80) -> DataFrame:
     ranks = documents.sparkSession.sparkContext.broadcast(word_ranks(documents))
     lines = stored(described_lines(documents, ranks, percent))
     place = F.struct("doc_id", "line")
-    classes = stored(lines.groupBy("set_id").agg(
-        F.min(place).alias("at"), F.count("*").alias("copies"), F.first("n").alias("n"), F.first("parity").alias("parity"),
-        F.first("parity2").alias("parity2"), F.first("keys").alias("keys"), F.first("prefix").alias("prefix")))
+    firsts = checkpointed(lines.groupBy("set_id").agg(F.min(place).alias("first"), F.count("*").alias("copies"))
+                          .where("copies > 1").select("set_id", "first"))
+    classes = (lines.withColumn("at", place).join(small(firsts), "set_id", "left")
+               .where(F.col("first").isNull() | (F.col("first") == F.col("at"))))
     by_key = classes.select("at", "n", "parity", "parity2", F.explode("keys").alias("key"))
     shared = checkpointed(by_key.groupBy("key").agg(F.count("*").alias("lines")).where("lines > 1").select("key"))
-    by_key = checkpointed(by_key.join(small(shared), "key"))
+    by_key = stored(by_key.join(small(shared), "key"))
     line, draw = F.struct("at", "n", "parity", "parity2"), F.pmod(F.xxhash64("at"), F.lit(HUBS))
-    firsts = F.array_compact(F.array(*[F.min(F.when(draw == i, line)) for i in range(HUBS)]))
-    hubs = by_key.groupBy("key").agg(firsts.alias("hubs")).select("key", F.inline("hubs"))
+    drawn = F.array_compact(F.array(*[F.min(F.when(draw == i, line)) for i in range(HUBS)]))
+    hubs = by_key.groupBy("key").agg(drawn.alias("hubs")).select("key", F.inline("hubs"))
     near = (by_key.alias("b").join(hubs.alias("a"), "key")
             .where((F.col("a.at") < F.col("b.at")) & could_match(percent))
             .groupBy(F.col("b.at").alias("later")).agg(F.min("a.at").alias("earlier")))
@@ -172,11 +174,11 @@ def repeated_lines(documents: DataFrame, percent: int = 80) -> DataFrame:
     pairs = (words_at.alias("a").join(words_at.alias("b"), (F.col("a.word") == F.col("b.word")) & shorter
                                       & later_is_open & far_enough & could_match(percent))
              .select(F.least("a.at", "b.at").alias("earlier"), F.greatest("a.at", "b.at").alias("later")).distinct())
-    matched = matched.union(confirmed(pairs, documents, ranks, percent))
-    gone = (classes.join(matched.withColumn("gone", F.lit(True)), F.col("at") == F.col("later"), "left")
-            .where("gone or copies > 1").select("set_id", "at", F.coalesce("gone", F.lit(False)).alias("gone")))
-    return (lines.select("doc_id", "line", "set_id").join(gone, "set_id").where(F.col("gone") | (place != F.col("at")))
-            .groupBy("doc_id").agg(F.collect_set(F.col("line").cast("int")).alias("removed")))
+    matched = checkpointed(matched.union(confirmed(pairs, documents, ranks, percent)))
+    alike = checkpointed(classes.join(small(matched), F.col("at") == F.col("later")).select("set_id").distinct())
+    copies = lines.join(small(firsts), "set_id").where(place != F.col("first"))
+    gone = copies.select("doc_id", "line").union(lines.join(small(alike), "set_id").select("doc_id", "line"))
+    return gone.groupBy("doc_id").agg(F.collect_set(F.col("line").cast("int")).alias("removed"))
 
 
 def without_repeated_lines(documents: DataFrame, percent: int = 80) -> DataFrame:
