@@ -71,10 +71,11 @@ def line_sets(batch: pa.RecordBatch, ranks: np.ndarray) -> LineSets:
 
 
 def described_lines(documents: DataFrame, ranks: Broadcast, percent: int) -> DataFrame:
-    """doc_id, line, set_id, n, two parities, hub keys and prefix of every line with LEAST_WORDS different words.
+    """doc_id, line, set_id, n, parity (two longs), hub keys and prefix of every line with LEAST_WORDS different words.
 
     Two lines whose similarity is at least `percent` hundredths share a word of their prefixes,
-    the rarest fifth or so of their words. A parity has the bits that an odd number of words set, which bounds how many words two lines share.
+    the rarest fifth or so of their words. The parity has the bits that an odd number of words set,
+    which bounds how many words two lines share.
     """
     seeds = np.random.default_rng(3).integers(0, 2**63, (HUB_KEYS, KEY_WORDS), dtype=np.uint64)
 
@@ -86,8 +87,8 @@ def described_lines(documents: DataFrame, ranks: Broadcast, percent: int) -> Dat
             if not long.any():
                 continue
             names = np.add.reduceat(mix(sets.words), sets.bounds[:-1])[long]
-            parities = [np.bitwise_xor.reduceat(np.uint64(1) << (sets.words >> np.uint64(shift) & np.uint64(63)), sets.bounds[:-1])[long]
-                        for shift in (0, 6)]
+            bit, half = np.uint64(1) << (sets.words & np.uint64(63)), sets.words >> np.uint64(6) & np.uint64(1)
+            parities = [np.bitwise_xor.reduceat(np.where(half == i, bit, np.uint64(0)), sets.bounds[:-1])[long] for i in range(2)]
             size, start = size[long], sets.bounds[:-1][long]
             prefix = size - -(-size * percent // 100) + 1
             rare = gather(sets.words, start, prefix).astype(np.uint32).view(np.int32)
@@ -130,7 +131,7 @@ def confirmed(pairs: DataFrame, documents: DataFrame, ranks: Broadcast, percent:
 def could_match(percent: int) -> Column:
     """Whether lines a and b can be similar enough, by their sizes and by the words they can share."""
     both = F.col("a.n") + F.col("b.n")
-    odd = F.greatest(*[F.bit_count(F.col(f"a.{name}").bitwiseXOR(F.col(f"b.{name}"))) for name in ("parity", "parity2")])
+    odd = sum((F.bit_count(F.col(f"a.{name}").bitwiseXOR(F.col(f"b.{name}"))) for name in ("parity", "parity2")), F.lit(0))
     return ((100 * F.least("a.n", "b.n") >= percent * F.greatest("a.n", "b.n"))
             & ((both - odd) * (100 + percent) >= 2 * percent * both))
 
