@@ -18,7 +18,7 @@ from pedalytics.llm.words import lists, mix, signed, slices, utf8, words
 #: Lines with fewer different words are left as they are: short ones recur by chance.
 LEAST_WORDS = 5
 #: Words share this many counters, so the table of counts is small however many words there are.
-COUNTER_BITS = 18
+COUNTER_BITS = 20
 #: Keys by which a line finds a hub, each from the least of its words in KEY_WORDS random orders.
 HUB_KEYS = 4
 KEY_WORDS = 3
@@ -37,8 +37,8 @@ def word_ranks(documents: DataFrame) -> np.ndarray:
 
     found = (documents.select("text").mapInArrow(count, "counter long, n long").groupBy("counter")
              .agg(F.least(F.lit(255), F.floor(4 * F.log2(F.sum("n")))).alias("rank")).toPandas())
-    ranks = np.zeros(1 << COUNTER_BITS, np.uint64)
-    ranks[found["counter"].to_numpy(np.int64)] = found["rank"].to_numpy(np.uint64)
+    ranks = np.zeros(1 << COUNTER_BITS, np.uint8)
+    ranks[found["counter"].to_numpy(np.int64)] = found["rank"].to_numpy(np.uint8)
     return ranks
 
 
@@ -55,7 +55,8 @@ class LineSets:
 def line_sets(batch: pa.RecordBatch, ranks: np.ndarray) -> LineSets:
     data, offsets = utf8(batch.column("text"))
     found = words(data, offsets)
-    word = ranks[(found.hash >> np.uint64(64 - COUNTER_BITS)).astype(np.int64)] << np.uint64(56) | found.hash & np.uint64(2**56 - 1)
+    rank = ranks[(found.hash >> np.uint64(64 - COUNTER_BITS)).astype(np.int64)].astype(np.uint64)
+    word = rank << np.uint64(56) | found.hash & np.uint64(2**56 - 1)
     breaks = np.concatenate([[0], np.cumsum(data == 10)])
     firsts = breaks[offsets] + np.arange(len(offsets))  # every text begins a line
     line = breaks[found.start] + found.row
