@@ -36,9 +36,9 @@ def word_ranks(documents: DataFrame) -> np.ndarray:
         yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], ["counter", "n"])
 
     found = (documents.select("text").mapInArrow(count, "counter long, n long").groupBy("counter")
-             .agg(F.least(F.lit(255), F.floor(4 * F.log2(F.sum("n")))).alias("rank")).toPandas())
+             .agg(F.least(F.lit(255), F.floor(4 * F.log2(F.sum("n")))).alias("rank")).toArrow())
     ranks = np.zeros(1 << COUNTER_BITS, np.uint8)
-    ranks[found["counter"].to_numpy(np.int64)] = found["rank"].to_numpy(np.uint8)
+    ranks[found["counter"].to_numpy()] = found["rank"].to_numpy().astype(np.uint8)
     return ranks
 
 
