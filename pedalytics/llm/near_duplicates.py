@@ -7,7 +7,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pedalytics.llm.common import checkpointed, small
@@ -31,10 +31,14 @@ def chunks(percent: int) -> int:
     return math.ceil(math.log(MISSED) / math.log(1 - found)) if found < 1 else 1
 
 
+def unshared() -> Column:
+    """The least number of shingles that only one of the texts a and b has."""
+    return sum((F.bit_count(F.col(f"{p}_a").bitwiseXOR(F.col(f"{p}_b"))) for p in PARITY), F.lit(0))
+
+
 def can_link(percent: int) -> Column:
     """Whether texts a and b can share enough shingles, as far as sizes and parities tell."""
-    odd = sum((F.bit_count(F.col(f"{p}_a").bitwiseXOR(F.col(f"{p}_b"))) for p in PARITY), F.lit(0))
-    return odd * (100 + percent) <= (100 - percent) * (F.col("n_shingles_a") + F.col("n_shingles_b"))
+    return unshared() * (100 + percent) <= (100 - percent) * (F.col("n_shingles_a") + F.col("n_shingles_b"))
 
 
 def shingle_sets(batch: pa.RecordBatch) -> list[np.ndarray]:
@@ -120,9 +124,10 @@ def near_duplicates(documents: DataFrame, percent: int = 80, hub_rounds: int = 2
     Documents are linked if their sets of five-word shingles have a Jaccard similarity of at least
     `percent` hundredths; component_id is the smallest doc_id that links reach. Documents with equal
     sets are taken together first. Then each document is compared with one hub per round: every key has
-    one, and the document takes the first that can be similar enough. That joins large groups
-    without comparing all their pairs. What shares a key but is still in different components is
-    compared pair by pair, unless the parities show that too few shingles can be shared.
+    one, and the document takes the one that seems most similar. The first hubs are the documents
+    that share keys with the most others, such as the original of many edited copies. That joins
+    large groups without comparing all their pairs. What shares a key but is still in different
+    components is compared pair by pair, unless the parities show that too few shingles can be shared.
 
     Documents without words are linked with nothing. Rows with a null doc_id are linked with
     nothing and have no component; rows that share a doc_id count as one document.
@@ -131,8 +136,9 @@ def near_duplicates(documents: DataFrame, percent: int = 80, hub_rounds: int = 2
     classes = signed_documents.where("doc_id is not null and n_shingles > 0").groupBy("set_id").agg(
         F.min("doc_id").alias("node"), F.min_by("keys", "doc_id").alias("keys"))
     rows = classes.select("node", F.explode("keys").alias("key"))
-    shared = rows.groupBy("key").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high").select("key")
-    rows = checkpointed(rows.join(shared, "key"))
+    shared = rows.groupBy("key").agg(F.count("*").alias("nodes")).where("nodes > 1")
+    others = F.sum("nodes").over(Window.partitionBy("node"))  # a node has few keys
+    rows = checkpointed(rows.join(shared, "key").select("node", "key", others.alias("others")))
     parities = checkpointed(signed_documents.where("doc_id is not null and n_shingles > 0")
                             .select(F.col("doc_id").alias("node"), "n_shingles", *PARITY).distinct())
     links = groups = None
@@ -140,7 +146,8 @@ def near_duplicates(documents: DataFrame, percent: int = 80, hub_rounds: int = 2
         placed = rows.withColumn("group", F.col("node")) if groups is None else (
             rows.join(groups.withColumnRenamed("component", "group"), "node", "left")
             .withColumn("group", F.coalesce("group", "node")))
-        chosen = F.struct(F.xxhash64("group", F.lit(turn)), F.xxhash64("node", F.lit(turn)), F.struct("node", "group").alias("row"))
+        first = -F.col("others") if turn == 0 else F.lit(0)
+        chosen = F.struct(first, F.xxhash64("group", F.lit(turn)), F.xxhash64("node", F.lit(turn)), F.struct("node", "group").alias("row"))
         open_keys = placed.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high"), F.min(chosen).alias("hub"))
         open_keys = open_keys.where("low < high").select("key", F.col("hub.row").alias("hub"))
         placed = placed.join(open_keys, "key")
@@ -149,7 +156,8 @@ def near_duplicates(documents: DataFrame, percent: int = 80, hub_rounds: int = 2
             left, right = (parities.select(*[F.col(c).alias(f"{c}_{side}") for c in parities.columns]) for side in "ab")
             near = (near.join(left, F.col("a") == F.col("node_a")).join(right, F.col("b") == F.col("node_b"))
                     .where(can_link(percent)))
-            pairs = near.groupBy("a").agg(F.min("b").alias("b"))
+            closest = F.struct(unshared() / (F.col("n_shingles_a") + F.col("n_shingles_b")), "b")
+            pairs = near.groupBy("a").agg(F.min_by("b", closest).alias("b"))
         else:
             placed = placed.join(parities, "node")
             left, right = (placed.select("key", *[F.col(c).alias(f"{c}_{side}") for c in ("node", "group", "n_shingles", *PARITY)]) for side in "ab")
