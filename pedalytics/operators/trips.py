@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pedalytics.functions import timeutil
-from pedalytics.operators.common import bounded_broadcast, sum_long, with_zone
+from pedalytics.operators.common import sum_long, with_zone
 
 STATION_KEYS = ("station_id", "vehicle_type_id")
 
@@ -79,6 +79,34 @@ def snapshot_deltas(snapshots: DataFrame, keys=STATION_KEYS) -> DataFrame:
     )
 
 
+def deltas_with_absent(snapshots: DataFrame, keys=STATION_KEYS) -> DataFrame:
+    """Trips and returns per poll and key where a key that a poll lacks has no
+    vehicles: one that leaves entirely counts as trips, one that appears as
+    returns of the poll before.
+
+    Each reading is added to its own poll and taken off the one before, so
+    no poll is paired with every key of the next.
+    """
+    keys = list(keys)
+    per_key = readings(snapshots, keys).where("reading is not null")
+    polls = next_poll_times(per_key)
+    before = polls.select("system", F.col("datetime").alias("_previous"), F.col("next_poll").alias("datetime"))
+    timed = per_key.join(polls, ["system", "datetime"]).join(before, ["system", "datetime"], "left")
+    own = F.struct(
+        F.col("datetime"), F.when(F.col("next_poll").isNotNull(), F.col("reading")).otherwise(0.0).alias("change"),
+        F.lit(True).alias("counted"),
+    )
+    taken = F.struct(F.col("_previous").alias("datetime"), (-F.col("reading")).alias("change"), F.lit(False).alias("counted"))
+    changes = timed.select("system", *keys, F.inline(F.array(own, taken))).where("datetime is not null")
+    delta = F.sum("change").cast("long")
+    deltas = changes.groupBy("system", "datetime", *keys).agg(
+        F.greatest(delta, F.lit(0)).cast("long").alias("trips"),
+        F.greatest(-delta, F.lit(0)).cast("long").alias("returns"),
+        F.max("counted").alias("counted"),
+    )
+    return deltas.where("counted or returns > 0").drop("counted")
+
+
 def station_trips(snapshots: DataFrame, registry: DataFrame) -> DataFrame:
     """Hourly trips and returns per local hour, station and vehicle type.
 
@@ -114,17 +142,22 @@ def choose_location_key(free_snapshots: DataFrame) -> DataFrame:
     )
 
 
-def free_bike_trips(free_snapshots: DataFrame, registry: DataFrame, key: str = "auto") -> DataFrame:
+def free_bike_trips(free_snapshots: DataFrame, registry: DataFrame, key: str = "auto", absent: str = "skip") -> DataFrame:
     """Hourly free-floating trips and returns per local hour, station and type.
 
     ``key`` is ``auto`` (chosen per system over the given input by
     :func:`choose_location_key`), ``coordinates`` or ``station``.  In
     coordinate mode the output station is NULL and all positions are summed;
     in station mode several positions of one station are averaged.
+
+    ``absent`` says what a location means that a poll lacks: ``skip`` gives no
+    trips there, ``zero`` counts it as empty (see :func:`deltas_with_absent`).
     """
+    if absent not in ("skip", "zero"):
+        raise ValueError(f"unknown rule for absent locations {absent!r}")
     snaps = with_zone(free_snapshots, registry)
     if key == "auto":
-        modes = bounded_broadcast(choose_location_key(snaps).select("system", "mode"))
+        modes = choose_location_key(snaps).select("system", "mode")
         snaps = snaps.join(modes, "system", "inner")
         by_coords = F.col("mode") == "coordinates"
     elif key in ("coordinates", "station"):
@@ -139,7 +172,7 @@ def free_bike_trips(free_snapshots: DataFrame, registry: DataFrame, key: str = "
         "vehicle_type_id", "num_bikes_available",
     )
     keys = ["tz", "station_id", "_lat", "_lon", "vehicle_type_id"]
-    deltas = snapshot_deltas(keyed, keys)
+    deltas = snapshot_deltas(keyed, keys) if absent == "skip" else deltas_with_absent(keyed, keys)
     return hourly_sum(deltas, ["station_id", "vehicle_type_id"])
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pedalytics.operators import activity as act
-from pedalytics.operators import insights
+from pedalytics.operators import forecast, insights, stations
 from pedalytics.plans.inputs import history, registry, table
 
 DASHBOARD_TIME = _dt.datetime(2024, 11, 4, 0, 0)
@@ -43,6 +43,24 @@ def top_stations(spark: SparkSession, data_dir: str, k: int = 25) -> DataFrame:
     return insights.top_stations(history(spark, data_dir), table(spark, data_dir, "station_list"), k)
 
 
+def selected_stations_page(
+    spark: SparkSession, data_dir: str, chosen: DataFrame | None = None,
+    start: str = "2024102400", end: str = "2024103123",
+) -> DataFrame:
+    """Ranking and map markers of the chosen stations, by default all active
+    ones, between two local hours."""
+    chosen = table(spark, data_dir, "station_list").where("active") if chosen is None else chosen
+    rows = act.filter_activity(history(spark, data_dir), registry(spark, data_dir), start, end)
+    return stations.selected_stations_page(rows, chosen)
+
+
+def forecast_daily_trips(
+    spark: SparkSession, data_dir: str, first: _dt.date = _dt.date(2024, 10, 1), days: int = 31
+) -> DataFrame:
+    """Each system's daily trips of a month, next to a forecast from the time before."""
+    return forecast.forecast_daily_trips(history(spark, data_dir), registry(spark, data_dir), first, days)
+
+
 def system_period_overview(
     spark: SparkSession, data_dir: str, start: str = "2024100100", end: str = "2024103123"
 ) -> DataFrame:

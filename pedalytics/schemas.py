@@ -38,6 +38,7 @@ DOCKLESS_POLLS = _schema(
     ("system", S), ("datetime", TS), ("station_id", S), ("vehicle_type_id", S), ("lat", D), ("lon", D),
     ("num_bikes_available", L), ("is_renting", B),
 )
+POLL_ARRIVALS = _schema(("system", S), ("datetime", TS), ("arrived_at", TS))
 POLL_RESULTS = _schema(
     ("system", S), ("feed", S), ("polled_at", TS), ("ok", B), ("error", S), ("cap_dropped", I),
 )
@@ -59,6 +60,7 @@ TABLES = {
     "feed_docs": FEED_DOCS,
     "station_polls": STATION_POLLS,
     "dockless_polls": DOCKLESS_POLLS,
+    "poll_arrivals": POLL_ARRIVALS,
     "poll_results": POLL_RESULTS,
     "trip_history": TRIP_HISTORY,
     "station_list": STATION_LIST,
