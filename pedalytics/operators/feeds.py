@@ -15,7 +15,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pedalytics.functions import feedjson as fj
-from pedalytics.operators.common import bounded_broadcast
 
 DOC_COLUMNS = ["system", "feed_name", "fetched_at", "http_status", "error", "payload"]
 
@@ -43,7 +42,7 @@ def _feed_of(feed_name: Column) -> Column:
 
 def only_tracked(docs: DataFrame, registry: DataFrame) -> DataFrame:
     """Documents of tracked (system, feed) pairs; others are skipped."""
-    pairs = bounded_broadcast(tracked_feeds(registry))
+    pairs = tracked_feeds(registry)
     return docs.withColumn("feed", _feed_of(F.col("feed_name"))).join(pairs, ["system", "feed"], "left_semi")
 
 
@@ -100,7 +99,7 @@ def poll_outcomes(docs: DataFrame, registry: DataFrame) -> DataFrame:
     """One outcome per landed status fetch: ok true, ok false with an error,
     or ok NULL for an untracked system or feed."""
     status = docs.where(F.col("feed_name").isin(*fj.STATUS_FEEDS))
-    pairs = bounded_broadcast(tracked_feeds(registry).withColumn("_tracked", F.lit(True)))
+    pairs = tracked_feeds(registry).withColumn("_tracked", F.lit(True))
     rows = status.withColumn("feed", _feed_of(F.col("feed_name"))).join(pairs, ["system", "feed"], "left")
     ok = (F.col("http_status") == 200) & F.col("payload").isNotNull() & _has_status_array()
     reason = (

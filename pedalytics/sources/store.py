@@ -90,13 +90,22 @@ def touched_partitions(df: DataFrame, registry: DataFrame, feed: str | None = No
     return with_local_partitions(df, registry, feed).select(*PARTITIONS).distinct()
 
 
+def read_partitions(spark: SparkSession, root: str, touched: DataFrame) -> DataFrame:
+    """The stored rows of the ``touched`` (system, feed, year, month)
+    partitions.  Their first and last month go into the scan as literals, so
+    the folders of other months are not read."""
+    month = F.col("year") * 12 + F.col("month")
+    first, last = touched.agg(F.min(month), F.max(month)).first()
+    return read_activity(spark, root).where(month.between(first, last)).join(touched, PARTITIONS, "left_semi")
+
+
 def rebuild_daily(
     spark: SparkSession, registry: DataFrame, hourly_root: str, daily_root: str, touched: DataFrame
 ) -> None:
     """Recompute the daily partitions of the touched local months from the
     stored hourly rows.  A local day lies in one local month, so a month's
     days depend only on that month's hours."""
-    hours = read_activity(spark, hourly_root).join(touched, PARTITIONS, "left_semi")
+    hours = read_partitions(spark, hourly_root, touched)
     days = (
         with_zone(hours, registry)
         .withColumn("datetime", timeutil.day_start("datetime", "tz"))
