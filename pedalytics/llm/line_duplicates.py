@@ -15,8 +15,6 @@ from pedalytics.llm.common import checkpointed, small, stored
 from pedalytics.llm.pieces import gather
 from pedalytics.llm.words import lists, mix, signed, slices, utf8, words
 
-#: Lines with fewer different words are left as they are: short ones recur by chance.
-LEAST_WORDS = 5
 #: Words share this many counters, so the table of counts is small however many words there are.
 COUNTER_BITS = 20
 #: Keys by which a line finds a hub, each from the least of its words in KEY_WORDS random orders.
@@ -72,11 +70,12 @@ def line_sets(batch: pa.RecordBatch, ranks: np.ndarray) -> LineSets:
 
 
 def described_lines(documents: DataFrame, ranks: Broadcast, percent: int) -> DataFrame:
-    """doc_id, line, set_id, n, parity (two longs), hub keys and prefix of every line with LEAST_WORDS different words.
+    """doc_id, line, set_id, n, parity (two longs), hub keys and prefix of every line with a word.
 
     Two lines whose similarity is at least `percent` hundredths share a word of their prefixes,
     the rarest fifth or so of their words. The parity has the bits that an odd number of words set,
-    which bounds how many words two lines share.
+    which bounds how many words two lines share. Lines of so few words that one more or less is too
+    much match equal sets only, which set_id tells, so they have no keys and no prefix.
     """
     seeds = np.random.default_rng(3).integers(0, 2**63, (HUB_KEYS, KEY_WORDS), dtype=np.uint64)
 
@@ -84,20 +83,20 @@ def described_lines(documents: DataFrame, ranks: Broadcast, percent: int) -> Dat
         for batch in slices(batches):
             sets = line_sets(batch, ranks.value)
             size = np.diff(sets.bounds)
-            long = size >= LEAST_WORDS
-            if not long.any():
+            if not len(size):
                 continue
-            names = np.add.reduceat(mix(sets.words), sets.bounds[:-1])[long]
+            start = sets.bounds[:-1]
+            names = np.add.reduceat(mix(sets.words), start)
             bit, half = np.uint64(1) << (sets.words & np.uint64(63)), sets.words >> np.uint64(6) & np.uint64(1)
-            parities = [np.bitwise_xor.reduceat(np.where(half == i, bit, np.uint64(0)), sets.bounds[:-1])[long] for i in range(2)]
-            size, start = size[long], sets.bounds[:-1][long]
-            prefix = size - -(-size * percent // 100) + 1
-            rare = gather(sets.words, start, prefix).astype(np.uint32).view(np.int32)
-            least = [[np.minimum.reduceat(mix(sets.words ^ seed), sets.bounds[:-1])[long] for seed in orders] for orders in seeds]
+            parities = [np.bitwise_xor.reduceat(np.where(half == i, bit, np.uint64(0)), start) for i in range(2)]
+            joined = size * (100 - percent) >= percent
+            prefix = np.where(joined, size - -(-size * percent // 100) + 1, 0)
+            rare = gather(sets.words, start[joined], prefix[joined]).astype(np.uint32).view(np.int32)
+            least = [[np.minimum.reduceat(mix(sets.words ^ seed), start)[joined] for seed in orders] for orders in seeds]
             keys = np.stack([mix(sum(x * np.uint64(2 * i + 1) for i, x in enumerate(one))) for one in least], 1).ravel()
             yield pa.RecordBatch.from_arrays([
-                batch.column("doc_id").take(pa.array(sets.row[long])), pa.array(sets.line[long]), signed(names), pa.array(size),
-                *map(signed, parities), lists(signed(keys), np.arange(len(size) + 1) * HUB_KEYS),
+                batch.column("doc_id").take(pa.array(sets.row)), pa.array(sets.line), signed(names), pa.array(size),
+                *map(signed, parities), lists(signed(keys), np.concatenate([[0], np.cumsum(joined * HUB_KEYS)])),
                 lists(pa.array(rare), np.concatenate([[0], np.cumsum(prefix)]))],
                 ["doc_id", "line", "set_id", "n", "parity", "parity2", "keys", "prefix"])
 
