@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -65,6 +66,13 @@ def separators(sample: DataFrame, column: str, classes: list[str]) -> tuple[np.n
     return weights, intercepts
 
 
+def pair_separators(sample: DataFrame, column: str, classes: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Weights and intercepts of one linear support vector machine per pair of classes, positive for the first."""
+    models = [LinearSVC(regParam=1e-4, maxIter=15).fit(sample.where(F.col(column).isin(a, b)).withColumn("label", (F.col(column) == a).cast("double")))
+              for a, b in combinations(classes, 2)]
+    return np.array([model.coefficients.toArray() for model in models]).reshape(-1, FEATURES), np.array([model.intercept for model in models])
+
+
 def predicted(documents: DataFrame, training: DataFrame) -> DataFrame:
     """doc_id, lang_pred and score (0 to 1) of every text, learned from `training` (doc_id, text, lang).
 
@@ -92,7 +100,7 @@ def predicted(documents: DataFrame, training: DataFrame) -> DataFrame:
         family = F.create_map(*[F.lit(x) for name in sizes for x in (name, family_of(name))])[F.col("lang")]
         sample = checkpointed(sample.withColumn("family", family)).coalesce(2).select("lang", "family", array_to_vector("vector").alias("features"))
         levels = [separators(sample, "family", list(families))]
-        levels += [separators(sample.where(F.col("family") == name), "lang", members) for name, members in families.items()]
+        levels += [pair_separators(sample.where(F.col("family") == name), "lang", members) for name, members in families.items()]
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
@@ -102,7 +110,7 @@ def predicted(documents: DataFrame, training: DataFrame) -> DataFrame:
                 family, sure = best(vectors, levels[0])
                 for i, members in enumerate(families.values()):
                     rows = np.flatnonzero(letters & (family == i))
-                    language, own = best(vectors[rows], levels[1 + i])
+                    language, own = elected(vectors[rows], levels[1 + i], len(members))
                     names[rows], scores[rows] = np.array(members, object)[language], sure[rows] * own
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(names, pa.string()), pa.array(scores)], ["doc_id", "lang_pred", "score"])
 
@@ -117,6 +125,20 @@ def best(vectors: np.ndarray, level: tuple[np.ndarray, np.ndarray]) -> tuple[np.
     return chosen, sure if margins.shape[1] > 1 else np.ones(len(chosen))
 
 
+def elected(vectors: np.ndarray, level: tuple[np.ndarray, np.ndarray], classes: int) -> tuple[np.ndarray, np.ndarray]:
+    """The class that wins most of its pairs, ties by summed margins, and the logistic value of its mean margin."""
+    margins = vectors @ level[0].T + level[1]
+    votes, sums = np.zeros((len(vectors), classes)), np.zeros((len(vectors), classes))
+    for margin, (a, b) in zip(margins.T, combinations(range(classes), 2), strict=True):
+        votes[:, a] += margin >= 0
+        votes[:, b] += margin < 0
+        sums[:, a] += margin
+        sums[:, b] -= margin
+    chosen = np.where(votes == votes.max(1, keepdims=True), sums, -np.inf).argmax(1)
+    sure = 1 / (1 + np.exp(-2 * sums[np.arange(len(chosen)), chosen] / max(classes - 1, 1)))
+    return chosen, sure if classes > 1 else np.ones(len(chosen))
+
+
 def fold(parts: int) -> Column:
     """The checksum of the id as text, modulo `parts`; a null id counts as an empty text."""
     return F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % parts
