@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pedalytics.llm.pieces import PieceCache, gather
-from pedalytics.llm.words import EXACT, slices, span_hashes, utf8
+from pedalytics.llm.words import slices, span_hashes, utf8
 
 # Classes of code points. An apostrophe that 's, 't, 'm, 'd or 're, 've, 'll could begin has a class of its own.
 LETTER, NUMBER, OTHER, BLANK, WHITE, SHORT, LONG = range(7)
@@ -158,7 +158,7 @@ def encoded(documents: DataFrame, ranks: tuple[tuple[bytes, int], ...]) -> DataF
             heads = np.searchsorted(leads, np.unique(offsets[:-1][np.diff(offsets) > 0]))
             start = leads[piece_starts(points, heads)]
             end = np.append(start[1:], len(data)) if len(start) else start
-            ids, counts = cache.tokens(data, start, end, span_hashes(data, start, end, EXACT))
+            ids, counts = cache.tokens(data, start, end, span_hashes(data, start, end))
             tokens = np.concatenate([[0], np.cumsum(counts)])[np.searchsorted(start, offsets)]
             begins = np.concatenate([[0], np.cumsum(lengths[ids])])
             row = np.repeat(np.arange(len(batch)), np.diff(tokens) + 1)

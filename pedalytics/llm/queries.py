@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pedalytics.llm import (
     byte_bpe,
@@ -14,7 +15,9 @@ from pedalytics.llm import (
     near_duplicates,
     packing,
     quality_rules,
+    repeated_passages,
     sharding,
+    token_alignment,
     top_products,
     trusted_text,
 )
@@ -77,3 +80,14 @@ def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFr
 def document_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Log probabilities of every text under a model of the corpus."""
     return language_model.document_scores(table(spark, folder, "documents"))
+
+
+def document_token_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of a byte-level and a piece vocabulary match in every text."""
+    return token_alignment.token_alignment(table(spark, folder, "documents"), tokenizer("byte_bpe_50k.json"), tokenizer("piece_bpe_32k.model"))
+
+
+def documents_without_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without passages that occurred before, as a checksum."""
+    left = repeated_passages.without_repeated_passages(table(spark, folder, "documents"))
+    return left.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))

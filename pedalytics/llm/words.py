@@ -1,13 +1,14 @@
 """Words of many texts at once, as arrays over Arrow's text buffers.
 
-A word is a run of bytes other than the ASCII white space 0x20 and 0x09 to 0x0D; A to Z count as
-a to z. Words are identified by a 64-bit hash.
+A word is a run of bytes other than the ASCII white space 0x20 and 0x09 to 0x0D. Words are
+identified by a 64-bit hash.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
@@ -17,12 +18,11 @@ SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 #: Bytes of text that are worked on at once; a longer text is taken alone.
 SLICE_BYTES = 1 << 21
 
-_random = np.random.default_rng(20240229)
-EXACT = _random.integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-#: The same number for A to Z as for a to z.
-FOLDED = np.concatenate([EXACT[:65], EXACT[97:123], EXACT[91:]])
-_BASE = 0x9E3779B97F4A7C15
-_powers = {}
+#: Every byte, with a to z in place of A to Z.
+FOLDED = np.arange(256, dtype=np.uint8)
+FOLDED[65:91] += 32
+#: Longer spans are hashed one by one.
+LONG = 256
 
 
 def slices(batches: Iterator[pa.RecordBatch], column: str = "text", limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
@@ -50,23 +50,22 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(32))
 
 
-def _power(base: int, n: int) -> np.ndarray:
-    """base**0 to base**(n - 1), modulo 2**64."""
-    if base not in _powers or len(_powers[base]) < n:
-        known = np.full(max(n, SLICE_BYTES * 2), base, np.uint64)
-        known[0] = 1
-        _powers[base] = np.multiply.accumulate(known)
-    return _powers[base][:n]
-
-
-def span_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray, numbers: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of each span of bytes, with a number for each byte value.
-
-    It is a polynomial modulo 2**64, so running sums give all spans at once.
-    """
-    total = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(numbers[data] * _power(_BASE, len(data)), out=total[1:])
-    return mix((total[end] - total[start]) * _power(pow(_BASE, -1, 2**64), len(data) + 1)[start])
+def span_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each span of bytes, taken eight bytes at a time by all spans together."""
+    padded = np.append(data, np.zeros(8, np.uint8))
+    eights = np.ndarray(len(data) + 1, "<u8", padded, strides=(1,))  # the eight bytes from each place on
+    size = end - start
+    found = mix(size.astype(np.uint64) + np.uint64(0x9E3779B97F4A7C15))
+    for one in np.flatnonzero(size > LONG).tolist():
+        found[one] = int.from_bytes(blake2b(data[start[one]:end[one]].tobytes(), digest_size=8).digest(), "little")
+    rest = np.flatnonzero(size <= LONG)
+    at, left = start[rest], size[rest]
+    while len(rest):
+        unused = np.clip(8 - left, 0, 7).astype(np.uint64) * np.uint64(8)
+        found[rest] = mix(found[rest] ^ (eights[at] << unused))
+        more = left > 8
+        rest, at, left = rest[more], at[more] + 8, left[more] - 8
+    return found
 
 
 @dataclass
@@ -83,8 +82,8 @@ class Words:
         return np.searchsorted(self.row, np.arange(rows + 1))
 
 
-def words(data: np.ndarray, offsets: np.ndarray) -> Words:
-    """All words of the texts in `data`."""
+def words(data: np.ndarray, offsets: np.ndarray, fold: bool = True) -> Words:
+    """All words of the texts in `data`; their hashes tell A to Z from a to z only without `fold`."""
     inside = ~SPACE[data]
     begins = inside.copy()
     begins[1:] &= ~inside[:-1]
@@ -93,7 +92,7 @@ def words(data: np.ndarray, offsets: np.ndarray) -> Words:
     ends = inside
     ends[:-1] &= ~inside[1:] | begins[1:]
     start, end = np.flatnonzero(begins), np.flatnonzero(ends) + 1
-    return Words(np.searchsorted(offsets, start, "right") - 1, start, end, span_hashes(data, start, end, FOLDED))
+    return Words(np.searchsorted(offsets, start, "right") - 1, start, end, span_hashes(FOLDED[data] if fold else data, start, end))
 
 
 def signed(values: np.ndarray) -> pa.Array:
