@@ -126,7 +126,6 @@ def merge(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
     return [ranks[piece[i:e]] for i, e in enumerate(end) if e]
 
 
-@lru_cache(2)
 def _merging(ranks: tuple[tuple[bytes, int], ...]) -> PieceCache:
     table = dict(ranks)
     return PieceCache(lambda pieces: [merge(piece, table) for piece in pieces])

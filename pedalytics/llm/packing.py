@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -23,7 +22,6 @@ SEQUENCE_TOKENS = 4096
 GROUP_PIECES = 16_384
 
 
-@lru_cache(1)
 def _word_ids(path: str) -> PieceCache:
     from tokenizers import Tokenizer
 

@@ -8,7 +8,9 @@ from collections.abc import Callable
 import numpy as np
 
 #: Distinct pieces that a worker remembers before it starts afresh.
-CACHE_PIECES = 400_000
+CACHE_PIECES = 200_000
+#: Pieces that are encoded at once; an encoder needs far more memory for a piece than its ids do.
+ENCODED_PIECES = 4096
 
 
 def gather(values: np.ndarray, starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -39,10 +41,11 @@ class PieceCache:
             found = [data[a:b].tobytes() for a, b in zip(start[first[new]], end[first[new]], strict=True)]
             slots[new] = np.arange(len(new)) + len(self.start)
             self.index.update(zip(distinct[new].tolist(), slots[new].tolist(), strict=True))
-            for ids in self.encode(found):
-                self.start.append(len(self.ids))
-                self.count.append(len(ids))
-                self.ids.extend(ids)
+            for first in range(0, len(found), ENCODED_PIECES):
+                for ids in self.encode(found[first:first + ENCODED_PIECES]):
+                    self.start.append(len(self.ids))
+                    self.count.append(len(ids))
+                    self.ids.extend(ids)
         counts = np.frombuffer(self.count, np.int64)[slots] if len(slots) else slots
         starts = np.frombuffer(self.start, np.int64)[slots] if len(slots) else slots
         return gather(np.array(self.ids, np.uint32), starts[inverse], counts[inverse]), counts[inverse]

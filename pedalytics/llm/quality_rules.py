@@ -58,19 +58,22 @@ def base_failed(rules: str = "_rules") -> Column:
 def host_verdicts(measured: DataFrame) -> DataFrame:
     """One row per `source` with its failures, its shrunk failure rate and whether it is rejected.
 
-    The rates of all hosts give a beta prior by its moments; a host's rate is the mean of its
-    posterior, so a host with few documents stays near the prior's mean. With fewer than two hosts,
-    or hosts that do not differ, the prior has the weight of all documents of a mean host.
+    The failures of all hosts give a beta prior by its moments; a host's rate is the mean of its
+    posterior, so a host with few documents stays near the mean of all documents. What rates differ by
+    chance is taken off their spread first, with two standard deviations of it: hosts that do not
+    differ by more all get the same rate.
     """
     hosts = checkpointed(measured.groupBy("source").agg(
         F.count("*").alias("documents"), F.sum(base_failed().cast("long")).alias("failures")))
-    rate = F.col("failures") / F.col("documents")
-    prior = hosts.agg(F.avg(rate).alias("mean"), F.var_pop(rate).alias("variance"), F.avg("documents").alias("size"))
-    spread = F.col("mean") * (1 - F.col("mean"))
-    strength = F.when(F.col("variance") > 0, F.greatest(spread / F.col("variance") - 1, F.lit(0.0))).otherwise(F.col("size"))
-    shrunk = (F.col("failures") + F.col("mean") * F.col("strength")) / (F.col("documents") + F.col("strength"))
-    return (hosts.join(F.broadcast(prior.select("mean", strength.alias("strength"))))
-            .select("source", "documents", "failures", shrunk.alias("rate"), (shrunk > HOST_LIMIT).alias("rejected")))
+    total = hosts.agg(F.sum("documents").alias("n"), F.sum("failures").alias("bad"), F.count("*").alias("hosts"), F.sum(F.col("documents") ** 2).alias("squares"),
+                      F.sum(F.col("failures") ** 2 / F.col("documents")).alias("of_rates"))
+    mean, free = F.col("bad") / F.col("n"), F.col("hosts") - 1
+    spread = (F.col("of_rates") - F.col("n") * mean**2) / (mean * (1 - mean))  # `free` if hosts differ by chance alone
+    most = F.col("n") - F.col("squares") / F.col("n") - free
+    alike = F.when((mean > 0) & (mean < 1) & (most > 0), F.greatest(F.least((spread - free - 2 * F.sqrt(2 * free)) / most, F.lit(1.0)), F.lit(0.0)))
+    prior = total.select(mean.alias("mean"), F.coalesce(alike, F.lit(0.0)).alias("alike"))  # how much documents of one host are alike
+    shrunk = (F.col("failures") * F.col("alike") + F.col("mean") * (1 - F.col("alike"))) / (F.col("documents") * F.col("alike") + 1 - F.col("alike"))
+    return (hosts.join(F.broadcast(prior)).select("source", "documents", "failures", shrunk.alias("rate"), (shrunk > HOST_LIMIT).alias("rejected")))
 
 
 def with_verdict(measured: DataFrame) -> DataFrame:

@@ -3,17 +3,16 @@
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from pedalytics.llm.blocks import every_block
 from pedalytics.llm.common import checkpointed
 
-#: Rows of an index block and queries that one task takes to it.
-BLOCK_ROWS = 65_536
-BLOCK_QUERIES = 256
-#: Quantised components are held within this distance of zero, so that sums fit 64 bits.
-LIMIT = 2**24
+#: Quantised components are held within this distance of zero; larger ones give scores beyond a long.
+LIMIT = 2**61
+LONGEST = 2**63 - 1
 
 
 class BitSlicedIndex:
@@ -91,7 +90,8 @@ class BitSlicedIndex:
                 open_rows = open_rows & ~one
         rows = self.rows(chosen)
         rows = np.concatenate([rows, self.rows(open_rows)[:k - count]])
-        return self.ids[rows], self.vectors[rows] @ query
+        scores = [sum(x * y for x, y in zip(row, query.tolist(), strict=True)) for row in self.vectors[rows].tolist()]
+        return self.ids[rows], np.array([max(-LONGEST, min(LONGEST, x)) for x in scores], np.int64)
 
     @staticmethod
     def rows(bitmap: np.ndarray) -> np.ndarray:
@@ -104,7 +104,7 @@ def quantised(embeddings: DataFrame, scale: int = 64) -> DataFrame:
     Rows without an id, without a vector, or with a null or non-finite component are left out.
     """
     bad = F.exists("embedding", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
-    whole = F.transform("embedding", lambda x: F.greatest(F.least(F.floor(x.cast("double") * scale), F.lit(LIMIT)), F.lit(-LIMIT)).cast("int"))
+    whole = F.transform("embedding", lambda x: F.greatest(F.least(F.floor(x.cast("double") * scale), F.lit(LIMIT)), F.lit(-LIMIT)))
     return embeddings.where(F.col("vec_id").isNotNull() & F.col("embedding").isNotNull() & ~bad).select("vec_id", whole.alias("vector"))
 
 
@@ -112,38 +112,25 @@ def top_products(rows: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
     """The k rows with the highest inner product for each query: query_id, rank, vec_id, score.
 
     Both frames have vec_id and an integer `vector`; shorter vectors count as padded with zeros. A
-    query is not compared with rows of its own id, and a repeated query id counts once. Blocks of
-    queries meet blocks of rows; each pair of blocks is one task's work of fixed size, and only its
-    k best rows per query go on.
+    query is not compared with rows of its own id, and a repeated query id counts once. Every block of
+    rows is indexed once and answers all queries; only its k best rows per query go on.
     """
-    schema = "query_id long, vec_id long, score long"
     rows = checkpointed(rows)
-    queries = checkpointed(queries.groupBy("vec_id").agg(F.min("vector").alias("vector")))
-    row_blocks, query_blocks = -(-rows.count() // BLOCK_ROWS), -(-queries.count() // BLOCK_QUERIES)
-    if not row_blocks or not query_blocks:
-        return rows.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score long")
-
-    def search(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
-        if left.empty or right.empty:
-            return pd.DataFrame({"query_id": [], "vec_id": [], "score": []}, dtype="int64")
-        width = max(left["vector"].map(len).max(), right["vector"].map(len).max())
-        vectors, wanted = (np.array([np.pad(v, (0, width - len(v))) for v in side["vector"]], np.int64).reshape(len(side), width)
-                           for side in (left, right))
-        index = BitSlicedIndex(left["vec_id"].to_numpy(), vectors)
-        found = [(own, *index.top(own, query, k)) for own, query in zip(right["vec_id"].tolist(), wanted, strict=True)]
-        return pd.DataFrame({"query_id": np.repeat([own for own, _, _ in found], [len(ids) for _, ids, _ in found]),
-                             "vec_id": np.concatenate([ids for _, ids, _ in found]),
-                             "score": np.concatenate([scores for _, _, scores in found])})
-
-    def blocks(count: int, own: str) -> Column:
-        return F.pmod(F.xxhash64(own), F.lit(count)).cast("int")
-
-    def every(count: int) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
-
-    left = rows.withColumn("rows", blocks(row_blocks, "vec_id")).withColumn("queries", every(query_blocks))
-    right = queries.withColumn("queries", blocks(query_blocks, "vec_id")).withColumn("rows", every(row_blocks))
-    best = left.groupBy("rows", "queries").cogroup(right.groupBy("rows", "queries")).applyInPandas(search, schema)
+    queries = queries.groupBy("vec_id").agg(F.min("vector").alias("vector"))
+
+    def index(block: pa.Table) -> BitSlicedIndex:
+        vectors = block["vector"].to_pylist()
+        width = max(map(len, vectors))
+        return BitSlicedIndex(block["vec_id"].to_numpy(), np.array([v + [0] * (width - len(v)) for v in vectors], np.int64).reshape(len(vectors), width))
+
+    def search(block: BitSlicedIndex, asked: pa.RecordBatch) -> pa.RecordBatch:
+        width, own, found = block.vectors.shape[1], asked.column("vec_id").to_pylist(), []
+        for one, query in zip(own, asked.column("vector").to_pylist(), strict=True):
+            found.append(block.top(one, np.array((query + [0] * width)[:width], np.int64), k))
+        return pa.RecordBatch.from_arrays([pa.array(np.repeat(own, [len(ids) for ids, _ in found])), *[pa.array(np.concatenate(x)) for x in zip(*found, strict=True)]],
+                                          ["query_id", "vec_id", "score"])
+
+    best = every_block(rows, queries, rows.count(), "query_id long, vec_id long, score long", index, search)
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (best.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", "score"))
