@@ -6,6 +6,7 @@ identified by a 64-bit hash.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 from dataclasses import dataclass
 from hashlib import blake2b
@@ -25,6 +26,14 @@ FOLDED[65:91] += 32
 LONG = 256
 
 
+def release_memory() -> None:
+    """Gives freed memory back to the system: Python workers live on while other stages need it."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim is not None:
+        trim(0)
+
+
 def slices(batches: Iterator[pa.RecordBatch], column: str = "text", limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """The batches, cut so that each holds about `limit` bytes of the column or one row."""
     for batch in batches:
@@ -33,6 +42,7 @@ def slices(batches: Iterator[pa.RecordBatch], column: str = "text", limit: int =
         starts = np.flatnonzero(np.diff(cut, prepend=-1))
         for start, end in zip(starts, [*starts[1:], len(sizes)], strict=True):
             yield batch.slice(start, end - start)
+    release_memory()
 
 
 def utf8(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
