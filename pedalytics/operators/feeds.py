@@ -57,7 +57,8 @@ def rejection_reason(docs: DataFrame) -> Column:
         F.when(F.col("http_status").isNull(), F.lit("timeout"))
         .when(F.col("http_status") != 200, F.lit("http"))
         .when(F.col("payload").isNull(), F.lit("empty"))
-        .when(F.try_parse_json(F.col("payload")).isNull(), F.lit("not_json"))
+        # an object that repeats a field is no VARIANT, but can be read
+        .when(F.try_parse_json(F.col("payload")).isNull() & ~fj.is_object(probe), F.lit("not_json"))
         .when(~fj.is_object(probe), F.lit("not_object"))
     )
 
@@ -246,8 +247,11 @@ def discover_feeds(docs: DataFrame) -> DataFrame:
     discovery document: ``data.en.feeds`` if ``data`` has ``en``, else a
     plain ``data.feeds`` list; the first entry of a name wins."""
     ok = _successful(docs, ["gbfs"]).where(F.json_object_keys("payload").isNotNull()).select("system", "fetched_at", "payload")
-    latest = _latest(ok).select("system", fj.parse(F.col("payload"), fj.DISCOVERY).alias("j"))
-    feeds = F.when(F.col("j.data.en").isNotNull(), F.col("j.data.en.feeds")).otherwise(F.col("j.data.feeds"))
+    latest = _latest(ok).select(
+        "system", fj.parse(F.col("payload"), fj.DISCOVERY).alias("j"),
+        F.array_contains(F.json_object_keys(F.get_json_object("payload", "$.data")), "en").alias("_en"),
+    )
+    feeds = F.when(F.col("_en"), F.col("j.data.en.feeds")).otherwise(F.col("j.data.feeds"))
     entries = latest.select("system", F.posexplode(feeds).alias("pos", "f")).where(
         F.col("f.name").isin(*fj.DISCOVERED_FEEDS)
     )

@@ -16,7 +16,8 @@ def forecast_daily_trips(
 ) -> DataFrame:
     """For ``days`` dates from ``first`` on, each system's trips and the number
     predicted from the time before: the mean of the same weekday over the last
-    ``weeks`` weeks, where a date without rows has no trips.
+    ``weeks`` weeks, or since the system's first row if that is later.  A date
+    without rows has no trips.
 
     Systems without rows before ``first`` have nothing to learn from and get no rows.
     """
@@ -27,10 +28,13 @@ def forecast_daily_trips(
         .agg(sum_long("trips"))
     )
     known = daily.where(F.col("day") < start)
+    ages = known.groupBy("system").agg(F.least(F.date_diff(start, F.min("day")), F.lit(7 * weeks)).alias("_days"))
+    back = F.pmod(F.weekday(start) - F.col("weekday") - 1, F.lit(7)) + 1  # days since that weekday
     usual = (
         known.where(F.col("day") >= F.date_sub(start, 7 * weeks))
         .groupBy("system", F.weekday("day").alias("weekday"))
-        .agg((F.sum("trips") / weeks).alias("predicted"))
+        .agg(sum_long("trips")).join(ages, "system")
+        .select("system", "weekday", (F.col("trips") / (F.floor((F.col("_days") - back) / 7) + 1)).alias("predicted"))
     )
     dates = F.explode(F.sequence(start, F.date_add(start, days - 1)))
     asked = known.select("system").distinct().select("system", dates.alias("day")).withColumn("weekday", F.weekday("day"))

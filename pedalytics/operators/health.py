@@ -160,7 +160,8 @@ def latest_updates(registry: DataFrame, outcomes: DataFrame) -> DataFrame:
 
 
 def _age(as_of: _dt.datetime):
-    return F.unix_seconds(timeutil.instant(as_of)) - F.unix_seconds(F.col("latest_update"))
+    """Seconds, with their fraction, since the latest update."""
+    return (F.unix_micros(timeutil.instant(as_of)) - F.unix_micros(F.col("latest_update"))) / 1_000_000
 
 
 def system_freshness(

@@ -15,13 +15,14 @@ a day, then across days) for the same reason.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pedalytics.functions import timeutil
 from pedalytics.operators.common import sum_long, with_zone
 
 STATION_KEYS = ("station_id", "vehicle_type_id")
+LOCATION_KEYS = ("station_id", "_lat", "_lon", "vehicle_type_id")
 
 
 def next_poll_times(polls: DataFrame) -> DataFrame:
@@ -53,18 +54,24 @@ def readings(snapshots: DataFrame, keys=STATION_KEYS) -> DataFrame:
     )
 
 
-def snapshot_deltas(snapshots: DataFrame, keys=STATION_KEYS) -> DataFrame:
+def snapshot_deltas(snapshots: DataFrame, keys=STATION_KEYS, polls: DataFrame | None = None) -> DataFrame:
     """Per reading: the averaged count, the system's next poll, the delta to
-    the same key's reading there, and its split into trips and returns."""
+    the same key's reading there, and its split into trips and returns.
+
+    ``polls`` (system, datetime, next_poll) limits the readings that get a row
+    and says which poll follows; by default all do, in order of time."""
     keys = list(keys)
     # Duplicates are averaged with a partial (map-side) aggregate first;
     # it shrinks the rows before the per-key window's shuffle.
     per_key = readings(snapshots, keys)
-    per_key = per_key.join(next_poll_times(per_key), ["system", "datetime"], "inner")
+    if polls is None:
+        per_key = per_key.join(next_poll_times(per_key), ["system", "datetime"], "inner")
     following = Window.partitionBy("system", *keys).orderBy("datetime")
     per_key = per_key.withColumn("_next_dt", F.lead("datetime").over(following)).withColumn(
         "_next_reading", F.lead("reading").over(following)
     )
+    if polls is not None:
+        per_key = per_key.join(polls, ["system", "datetime"], "inner")
     adjacent = (
         (F.col("_next_dt") == F.col("next_poll"))
         & F.col("reading").isNotNull()
@@ -164,16 +171,22 @@ def free_bike_trips(free_snapshots: DataFrame, registry: DataFrame, key: str = "
         by_coords = F.lit(key == "coordinates")
     else:
         raise ValueError(f"unknown location key {key!r}")
-    keyed = snaps.select(
+    keyed = at_locations(snaps, by_coords)
+    keys = ["tz", *LOCATION_KEYS]
+    deltas = snapshot_deltas(keyed, keys) if absent == "skip" else deltas_with_absent(keyed, keys)
+    return hourly_sum(deltas, list(STATION_KEYS))
+
+
+def at_locations(snapshots: DataFrame, by_coords: Column) -> DataFrame:
+    """Free-floating snapshots (with their zone) keyed by position where
+    ``by_coords`` holds, else by station; the other key is NULL."""
+    return snapshots.select(
         "system", "tz", "datetime",
         F.when(~by_coords, F.col("station_id")).alias("station_id"),
         F.when(by_coords, F.col("lat")).alias("_lat"),
         F.when(by_coords, F.col("lon")).alias("_lon"),
         "vehicle_type_id", "num_bikes_available",
     )
-    keys = ["tz", "station_id", "_lat", "_lon", "vehicle_type_id"]
-    deltas = snapshot_deltas(keyed, keys) if absent == "skip" else deltas_with_absent(keyed, keys)
-    return hourly_sum(deltas, ["station_id", "vehicle_type_id"])
 
 
 def rollup(hourly: DataFrame, registry: DataFrame, unit: str = "day", keys=STATION_KEYS) -> DataFrame:

@@ -19,7 +19,7 @@ import os
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from pedalytics.functions import timeutil
 from pedalytics.operators.common import sum_long, with_zone
@@ -113,6 +113,36 @@ def rebuild_daily(
     )
 
 
+def add_changes(
+    spark: SparkSession, registry: DataFrame, root: str, changes: DataFrame, batch: int,
+    counted: DataFrame | None = None, again: DataFrame | None = None,
+) -> None:
+    """Add signed hourly ``changes`` (with their ``feed``) to the tables under ``root``.
+
+    ``base`` holds what was stored first, ``changes`` every batch in its own
+    partition, ``hourly`` and ``daily`` their sums.  Repeating a batch replaces
+    its changes, so nothing counts twice.  Only the (system, feed, local year,
+    month) partitions with changes are summed anew, and those of ``again``
+    (system, feed).  ``counted`` (system, stored_feed, feed) says which kinds of
+    changes make up a feed; by default each makes up its own.
+    """
+    log = os.path.join(root, "changes")
+    append_rows(with_local_partitions(changes, registry), log, PARTITIONS, batch)
+    every = read_or_empty(spark, log, StructType([*ACTIVITY_STORE, StructField("batch", IntegerType())])).where(F.col("batch") <= batch)
+    if counted is not None:
+        every = every.withColumnRenamed("feed", "stored_feed").join(counted, ["system", "stored_feed"])
+    touched = every.where(F.col("batch") == batch).select(*PARTITIONS)
+    if again is not None:
+        touched = touched.unionByName(every.join(again, ["system", "feed"], "left_semi").select(*PARTITIONS))
+    touched = touched.distinct().persist()
+    base = read_activity(spark, os.path.join(root, "base"))
+    rows = base.unionByName(every.select(*base.columns)).join(touched, PARTITIONS, "left_semi")
+    hourly_root = os.path.join(root, "hourly")
+    write_activity(rows.groupBy("system", "feed", *FACT_COLUMNS[:3]).agg(sum_long("trips"), sum_long("returns")), registry, hourly_root)
+    rebuild_daily(spark, registry, hourly_root, os.path.join(root, "daily"), touched)
+    touched.unpersist()
+
+
 def _latest_version(spark: SparkSession, path: str) -> int:
     row = read_or_empty(spark, path, "version int").agg(F.max("version")).first()
     return int(row[0] or 0)

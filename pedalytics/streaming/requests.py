@@ -28,4 +28,4 @@ def stream_request_attribution(
         "path", out
     ).outputMode("append")
     run_available(writer, os.path.join(ck), once)
-    return spark.read.parquet(out).select(*USAGE_COLUMNS)
+    return spark.read.schema(usage.schema).parquet(out).select(*USAGE_COLUMNS)
