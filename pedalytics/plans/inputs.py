@@ -22,10 +22,10 @@ def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_table(spark, data_dir, name)
 
 
-def history(spark: SparkSession, data_dir: str, feed: str | None = "station") -> DataFrame:
+def history(spark: SparkSession, data_dir: str, feed: str | None = "station", more: list[str] | None = None) -> DataFrame:
     """The hourly table as stored in the legacy history: every row of the
-    feed, repeated rows included (they add up)."""
+    feed, repeated rows included (they add up), with ``more`` columns."""
     rows = table(spark, data_dir, "trip_history")
     if feed is not None:
         rows = rows.where(F.col("feed") == feed)
-    return rows.select(*HOURLY_COLUMNS)
+    return rows.select(*HOURLY_COLUMNS, *(more or []))

@@ -113,6 +113,21 @@ def rebuild_daily(
     )
 
 
+def start_changes(spark: SparkSession, registry: DataFrame, root: str, history: DataFrame) -> None:
+    """Store the hourly ``history`` (with its ``feed``) as what :func:`add_changes` adds to, unless that was done.
+
+    ``base`` is written last, so a run that stopped before is repeated.
+    """
+    if not read_activity(spark, os.path.join(root, "base")).isEmpty():
+        return
+    rows = history.groupBy("system", "feed", *FACT_COLUMNS[:3]).agg(sum_long("trips"), sum_long("returns"))
+    hourly_root = os.path.join(root, "hourly")
+    write_activity(rows, registry, hourly_root)
+    stored = read_activity(spark, hourly_root)
+    rebuild_daily(spark, registry, hourly_root, os.path.join(root, "daily"), stored.select(*PARTITIONS).distinct())
+    write_activity(stored.select("system", "feed", *FACT_COLUMNS), registry, os.path.join(root, "base"))
+
+
 def add_changes(
     spark: SparkSession, registry: DataFrame, root: str, changes: DataFrame, batch: int,
     counted: DataFrame | None = None, again: DataFrame | None = None,
