@@ -15,6 +15,7 @@ groups, and stored tables partitioned by local month are pruned by month.
 from __future__ import annotations
 
 import datetime as _dt
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -176,3 +177,19 @@ def filter_period(df: DataFrame, registry: DataFrame, t1, t2=None, freq: str = "
     """:func:`filter_activity` over the bounds of :func:`period_bounds`."""
     start, end = period_bounds(t1, t2, freq)
     return filter_activity(df, registry, start, end)
+
+
+def activity_around(df: DataFrame, registry: DataFrame, moment) -> DataFrame:
+    """Trips and returns per system and feed in the whole local hour, day, month
+    and year that hold ``moment``, a wall-clock time in every system's own zone.
+
+    ``datetime`` is the instant at which the period starts. A period without rows
+    gives no row.
+    """
+    found = []
+    for freq in timeutil.FREQ_UNITS:
+        start, _ = period_bounds(moment, None, freq)
+        rows = filter_period(df, registry, moment, None, freq).groupBy("system", "feed").agg(sum_long("trips"), sum_long("returns"))
+        found.append(with_zone(rows, registry).select(
+            "system", "feed", F.lit(freq).alias("frequency"), timeutil.parse_local_hour(F.lit(start), "tz").alias("datetime"), "trips", "returns"))
+    return reduce(DataFrame.unionByName, found)

@@ -94,7 +94,7 @@ def _has_status_array() -> Column:
 def failed_status_documents(docs: DataFrame) -> DataFrame:
     """Status documents that give no snapshot: the rejected ones and those without their feed's array."""
     reason = F.coalesce(rejection_reason(docs), F.when(~_has_status_array(), F.lit("no_feed_array")))
-    return docs.select(*DOC_COLUMNS, reason.alias("reason")).where("reason is not null")
+    return docs.withColumn("reason", reason).where("reason is not null")
 
 
 def poll_outcomes(docs: DataFrame, registry: DataFrame) -> DataFrame:
@@ -223,12 +223,12 @@ def parse_free_bike_status(docs: DataFrame) -> DataFrame:
 
 
 def vehicle_sightings(docs: DataFrame) -> DataFrame:
-    """(system, datetime, vehicle_id) of every vehicle with an ID in the
-    successful free-bike documents."""
+    """(system, datetime, fetched_at, vehicle_id, lat, lon) of every vehicle
+    with an ID in the successful free-bike documents."""
     return (
         _vehicles(docs)
-        .select("system", "datetime", F.explode("v").alias("x"))
-        .select("system", "datetime", F.coalesce("x.bike_id", "x.vehicle_id").alias("vehicle_id"))
+        .select("system", "datetime", "fetched_at", F.explode("v").alias("x"))
+        .select("system", "datetime", "fetched_at", F.coalesce("x.bike_id", "x.vehicle_id").alias("vehicle_id"), "x.lat", "x.lon")
         .where(F.col("vehicle_id").isNotNull())
     )
 

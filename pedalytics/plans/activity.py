@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -71,3 +73,10 @@ def activity_range_filter(
     returned unchanged."""
     rows = table(spark, data_dir, "trip_history").where(F.col("feed") == feed)
     return act.filter_activity(rows, registry(spark, data_dir), start, end)
+
+
+def activity_on_date(
+    spark: SparkSession, data_dir: str, moment: _dt.datetime = _dt.datetime(2024, 2, 29, 17)
+) -> DataFrame:
+    """How busy each system was in the hour, day, month and year around a moment."""
+    return act.activity_around(history(spark, data_dir, None, ["feed"]), registry(spark, data_dir), moment)

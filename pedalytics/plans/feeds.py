@@ -11,6 +11,7 @@ from pedalytics.functions import timeutil
 from pedalytics.operators import dimensions as dim
 from pedalytics.operators import feeds
 from pedalytics.operators.common import with_zone
+from pedalytics.operators.fleet import journeys
 from pedalytics.plans.inputs import registry, table
 from pedalytics.sources import store
 
@@ -154,6 +155,32 @@ def list_stations(spark: SparkSession, data_dir: str, system: str = "metro_hub")
     return dim.list_stations(table(spark, data_dir, "station_list"), system)
 
 
+def publish_system_table(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    """The full system table that clients read first: registry entry, working
+    URL, data range and latest update, written as a new version.
+
+    A ``tracking_start`` that an earlier version published stays.
+    """
+    reg, base = registry(spark, data_dir), os.path.join(_base(spark, data_dir, warehouse), "dimensions")
+    start = "system string, tracking_start timestamp"
+    published = store.read_or_empty(spark, os.path.join(base, "published_systems"), f"{start}, version int")
+    last = published.agg(F.max("version")).first()[0] or 0
+    none = F.lit(None).cast("timestamp")
+    earlier = published.where(F.col("version") == last).select("system", "tracking_start", none.alias("tracking_end"), none.alias("latest_update"))
+    state = dim.updated_systems(reg, earlier, table(spark, data_dir, "trip_history"), table(spark, data_dir, "poll_results"))
+    urls = resolve_system_urls(spark, data_dir).select("system", "url")
+    systems = reg.withColumnRenamed("name", "system").drop("url").join(urls, "system", "left").join(state, "system", "left").select(
+        "system", "url", "gbfs_system_id", "tz", "brand", "city", "province", "country", "tracking", "track_stations", "track_free_bikes",
+        "tracking_start", "tracking_end", "latest_update")
+    version = store.write_dimension(systems, base, "published_systems")
+    return store.read_dimension(spark, base, "published_systems", version)
+
+
+def free_bike_journeys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Start, end, time and distance of every move of a free-floating vehicle."""
+    return journeys(feeds.only_tracked(table(spark, data_dir, "feed_docs"), registry(spark, data_dir)))
+
+
 def system_table_refresh(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Every registered system with its tracked data range, written whole
     (no backup) as the system table."""
