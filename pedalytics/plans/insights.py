@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pedalytics.operators import activity as act
-from pedalytics.operators import forecast, insights, stations
+from pedalytics.operators import forecast, insights, stations, usage_groups
 from pedalytics.plans.inputs import history, registry, table
+from pedalytics.sources import store
 
 DASHBOARD_TIME = _dt.datetime(2024, 11, 4, 0, 0)
 
@@ -61,6 +62,15 @@ def forecast_daily_trips(
     return forecast.forecast_daily_trips(history(spark, data_dir), registry(spark, data_dir), first, days)
 
 
+def station_usage_groups(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Stations in groups by the hours at which vehicles leave and reach them on
+    working days, to tell homes from workplaces and leisure spots."""
+    base = warehouse or store.default_warehouse(spark, data_dir)
+    profiles = usage_groups.station_profiles(history(spark, data_dir), registry(spark, data_dir))
+    version = store.write_dimension(profiles, base, "station_profiles")
+    return usage_groups.usage_groups(store.read_dimension(spark, base, "station_profiles", version))
+
+
 def system_period_overview(
     spark: SparkSession, data_dir: str, start: str = "2024100100", end: str = "2024103123"
 ) -> DataFrame:
