@@ -31,7 +31,8 @@ def runs(hashes: np.ndarray, length: int) -> np.ndarray:
     """A hash of each run of `length` words."""
     found = np.zeros(max(len(hashes) - length + 1, 0), np.uint64)
     for i in range(length):
-        found = mix(found + hashes[i:i + len(found)]) if i % 8 == 7 else found * np.uint64(0x9FB21C651E98DF25) + hashes[i:i + len(found)]
+        found = found * np.uint64(0x9FB21C651E98DF25) + hashes[i:i + len(found)]
+        found = mix(found) if i % 8 == 7 else found
     return mix(found)
 
 

@@ -56,3 +56,11 @@ def test_removed_words_equal_a_plain_search(spark, monkeypatch, limit):
 
 def test_no_documents(spark):
     assert repeated_passages.without_repeated_passages(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_runs_that_swap_two_words_differ(spark):
+    """Passages made up of the same words with two neighbours swapped are no repeats."""
+    words = [f"word{i}" for i in range(20)]
+    texts = [words] + [[*words[:i], words[i + 1], words[i], *words[i + 2:]] for i in range(19)]
+    docs = spark.createDataFrame([(i, " ".join(text)) for i, text in enumerate(texts)], "doc_id long, text string")
+    assert [row["doc_id"] for row in repeated_passages.without_repeated_passages(docs).where("n_removed > 0").collect()] == []
