@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pedalytics.operators.insights import station_totals
-from pedalytics.operators.trips import next_poll_times, readings
+from pedalytics.operators.trips import by_place, listed_polls, readings
 
 
 def station_empty_time(snapshots: DataFrame) -> DataFrame:
@@ -16,10 +16,10 @@ def station_empty_time(snapshots: DataFrame) -> DataFrame:
     A station's number is the sum of its types' mean counts.  It holds until
     the system's next poll; a poll that lacks it ends a stretch.
     """
-    counts = readings(snapshots).where("station_id is not null").groupBy("system", "station_id", "datetime").agg(
+    counts = readings(by_place(snapshots)).where("station_id is not null").groupBy("system", "station_id", "datetime").agg(
         F.sum("reading").alias("vehicles")
     )
-    timed = counts.join(next_poll_times(snapshots), ["system", "datetime"])
+    timed = counts.join(listed_polls(snapshots), ["system", "datetime"])
     micros = F.coalesce(F.unix_micros("next_poll") - F.unix_micros("datetime"), F.lit(0))
     timed = timed.withColumns({
         "observed": F.when(F.col("vehicles").isNotNull(), micros).otherwise(0),
