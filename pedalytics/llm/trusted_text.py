@@ -18,8 +18,8 @@ from pedalytics.llm.words import slices, utf8
 
 #: Bytes in a run: each byte is predicted from those before it in the run.
 ORDER = 5
-#: Trusted documents of each language that give the counts, at most half of them. All others give the limits.
-SAMPLE = 10_000
+#: Up to so many ids of the documents that give the counts are sent to all workers; more are joined by a shuffle.
+BROADCAST_IDS = 4_000_000
 #: The share of a language's trusted documents that its limit lets pass.
 QUANTILE = 0.99
 #: A text is judged as if this many more bytes of its language's typical text belonged to it.
@@ -172,13 +172,13 @@ def with_information(documents: DataFrame, model: Model, columns: list[str]) ->
 
 
 def counted_ids(documents: DataFrame, trusted: DataFrame) -> DataFrame:
-    """The doc_ids of up to SAMPLE trusted documents of each language, drawn by a hash.
+    """The doc_ids of half of the trusted documents of each language, told from the other half by a hash.
 
-    At least one trusted document of each language is left out, so every language gets a limit.
+    Every trusted document takes part: this half gives the counts, the other one the limits. At least one trusted document of each language is left out, so every language gets a limit.
     """
     draw = F.pmod(F.xxhash64("doc_id", F.lit("counts")), F.lit(2**31)) / 2**31
     known = checkpointed(documents.select("doc_id", "lang").join(trusted, "doc_id", "left_semi"))
-    shares = known.groupBy(F.col("lang").alias("_lang")).agg(F.least(SAMPLE / F.count("*"), F.lit(0.5), F.max(draw)).alias("share"))
+    shares = known.groupBy(F.col("lang").alias("_lang")).agg(F.least(F.lit(0.5), F.max(draw)).alias("share"))
     return known.join(F.broadcast(shares), F.col("lang").eqNullSafe(F.col("_lang"))).where(draw < F.col("share")).select("doc_id").distinct()
 
 
@@ -202,8 +202,8 @@ def language_limits(held: DataFrame) -> DataFrame:
 def with_verdict(documents: DataFrame, trusted: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """The columns (all, if not given) of documents with the struct `_quality` (perplexity, limit, kept).
 
-    `trusted` has the doc_ids of trusted documents. A sample of them gives the model's counts; all
-    others give the limits. A text's perplexity, for each byte, is drawn towards that of its
+    `trusted` has the doc_ids of trusted documents. Half of them give the model's counts, the other
+    half the limits. A text's perplexity, for each byte, is drawn towards that of its
     language's trusted texts by PRIOR_BYTES, since short texts vary more. Languages without
     trusted texts, and null, take the limit of all. Texts too short for one run of ORDER bytes,
     null among them, have no perplexity and are kept; so is everything if there is no trusted text.
@@ -211,8 +211,8 @@ def with_verdict(documents: DataFrame, trusted: DataFrame, columns: list[str] |
     """
     columns = columns or documents.columns
     trusted = trusted.select("doc_id").distinct()
-    counted = small(checkpointed(counted_ids(documents, trusted)))
-    model = learned(checkpointed(documents.select("doc_id", "text").join(counted, "doc_id", "left_semi")))
+    counted = small(checkpointed(counted_ids(documents, trusted)), BROADCAST_IDS)
+    model = learned(documents.select("doc_id", "text").join(counted, "doc_id", "left_semi"))
     measured = stored(with_information(documents, model, columns))
     held = measured.select("doc_id", "lang", "_text").where("_text.bytes > 0").join(trusted, "doc_id", "left_semi")
     limits = language_limits(checkpointed(held.join(counted, "doc_id", "left_anti")))

@@ -249,8 +249,7 @@ def verdicts(spark, texts, trusted):
     return [(found[i]["kept"], found[i]["perplexity"], found[i]["limit"]) for i in range(len(texts))]
 
 
-def test_a_rare_language_has_its_own_limit(spark, monkeypatch):
-    monkeypatch.setattr(trusted_text, "SAMPLE", 10)
+def test_a_rare_language_has_its_own_limit(spark):
     texts = [("aa", text) for text in invented_texts("abcdefgh", 400, 1)] + [("bb", text) for text in invented_texts("stuvwxyz", 6, 2)]
     found = verdicts(spark, texts, len(texts))
     assert sum(kept for kept, _, _ in found[400:]) >= 5

@@ -54,3 +54,9 @@ def test_information_equals_a_plain_model(spark, monkeypatch, chunk):
         runs = [data[i:i + order] for i in range(len(data) - order + 1)]
         assert found[doc_id]["bytes"] == len(runs)
         assert found[doc_id]["bits"] == pytest.approx(-sum(math.log2(probability(run)) for run in runs), rel=1e-5)
+
+
+def test_half_of_all_trusted_documents_give_the_counts(spark):
+    docs = spark.range(60_000).selectExpr("id as doc_id", "if(id % 3 = 0, 'fr', 'en') as lang")
+    counted = trusted_text.counted_ids(docs, docs.select("doc_id")).join(docs, "doc_id").groupBy("lang").count().collect()
+    assert dict(map(tuple, counted)) == {"en": pytest.approx(20_000, rel=0.05), "fr": pytest.approx(10_000, rel=0.05)}
