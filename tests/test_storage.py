@@ -94,3 +94,10 @@ def test_ingest_appends_new_documents_only(spark, tmp_path):
     feeds.ingest_station_status(spark, part, warehouse=grown)
     expected = feeds.ingest_station_status(spark, whole, warehouse=str(tmp_path / "once")).count()
     assert [feeds.ingest_station_status(spark, whole, warehouse=grown).count() for _ in range(2)] == [expected, expected]
+
+
+def test_appended_partitions_have_one_file_each(spark, tmp_path):
+    rows = spark.range(0, 800, numPartitions=8).selectExpr("id", "id % 4 AS part")
+    store.append_rows(rows, str(tmp_path / "log"), ["part"], 1)
+    assert len(list((tmp_path / "log").rglob("*.parquet"))) == 4
+    assert spark.read.parquet(str(tmp_path / "log")).count() == 800
