@@ -172,14 +172,21 @@ def with_information(documents: DataFrame, model: Model, columns: list[str]) ->
 
 
 def counted_ids(documents: DataFrame, trusted: DataFrame) -> DataFrame:
-    """The doc_ids of half of the trusted documents of each language, told from the other half by a hash.
+    """The doc_ids of the documents that give the model's counts: all trusted ones."""
+    return documents.select("doc_id").join(trusted, "doc_id", "left_semi").distinct()
 
-    Every trusted document takes part: this half gives the counts, the other one the limits. At least one trusted document of each language is left out, so every language gets a limit.
+
+def measured_apart(documents: DataFrame, counted: DataFrame, columns: list[str]) -> DataFrame:
+    """:func:`with_information` of all documents, by the counts of all `counted` ones.
+
+    No text is measured by its own counts: each counted document takes those of the other half of them,
+    told apart by a hash of the doc_id.
     """
-    draw = F.pmod(F.xxhash64("doc_id", F.lit("counts")), F.lit(2**31)) / 2**31
-    known = checkpointed(documents.select("doc_id", "lang").join(trusted, "doc_id", "left_semi"))
-    shares = known.groupBy(F.col("lang").alias("_lang")).agg(F.least(F.lit(0.5), F.max(draw)).alias("share"))
-    return known.join(F.broadcast(shares), F.col("lang").eqNullSafe(F.col("_lang"))).where(draw < F.col("share")).select("doc_id").distinct()
+    half = F.pmod(F.xxhash64("doc_id", F.lit("half")), F.lit(2))
+    known = documents.join(counted, "doc_id", "left_semi")
+    halves = [known.where(half == i) for i in (0, 1)]
+    pairs = [(documents.join(counted, "doc_id", "left_anti"), known), (halves[0], halves[1]), (halves[1], halves[0])]
+    return reduce(DataFrame.unionByName, [with_information(texts, learned(source.select("text")), columns) for texts, source in pairs])
 
 
 def language_limits(held: DataFrame) -> DataFrame:
@@ -202,8 +209,8 @@ def language_limits(held: DataFrame) -> DataFrame:
 def with_verdict(documents: DataFrame, trusted: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """The columns (all, if not given) of documents with the struct `_quality` (perplexity, limit, kept).
 
-    `trusted` has the doc_ids of trusted documents. Half of them give the model's counts, the other
-    half the limits. A text's perplexity, for each byte, is drawn towards that of its
+    `trusted` has the doc_ids of trusted documents. All of them give the model's counts, and all of them
+    the limits (see :func:`measured_apart`). A text's perplexity, for each byte, is drawn towards that of its
     language's trusted texts by PRIOR_BYTES, since short texts vary more. Languages without
     trusted texts, and null, take the limit of all. Texts too short for one run of ORDER bytes,
     null among them, have no perplexity and are kept; so is everything if there is no trusted text.
@@ -212,10 +219,9 @@ def with_verdict(documents: DataFrame, trusted: DataFrame, columns: list[str] |
     columns = columns or documents.columns
     trusted = trusted.select("doc_id").distinct()
     counted = small(checkpointed(counted_ids(documents, trusted)), BROADCAST_IDS)
-    model = learned(documents.select("doc_id", "text").join(counted, "doc_id", "left_semi"))
-    measured = stored(with_information(documents, model, columns))
+    measured = stored(measured_apart(documents, counted, columns))
     held = measured.select("doc_id", "lang", "_text").where("_text.bytes > 0").join(trusted, "doc_id", "left_semi")
-    limits = language_limits(checkpointed(held.join(counted, "doc_id", "left_anti")))
+    limits = language_limits(checkpointed(held))
     known = F.broadcast(limits.where("_lang is not null").select("_lang", F.struct("usual", "limit").alias("_own")))
     rest = F.broadcast(limits.where("_lang is null").agg(F.first(F.struct("usual", "limit")).alias("_all")))
     usual, limit = (F.coalesce(f"_own.{name}", f"_all.{name}") for name in ("usual", "limit"))
