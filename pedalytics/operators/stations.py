@@ -16,16 +16,17 @@ def station_empty_time(snapshots: DataFrame) -> DataFrame:
     A station's number is the sum of its types' mean counts.  It holds until
     the system's next poll; a poll that lacks it ends a stretch.
     """
-    counts = readings(by_place(snapshots)).where("station_id is not null").groupBy("system", "station_id", "datetime").agg(
+    polls, rows = listed_polls(snapshots)
+    counts = readings(by_place(snapshots, rows=rows)).where("station_id is not null").groupBy("system", "station_id", "datetime").agg(
         F.sum("reading").alias("vehicles")
     )
-    timed = counts.join(listed_polls(snapshots), ["system", "datetime"])
+    timed = counts.join(polls, ["system", "datetime"])
     micros = F.coalesce(F.unix_micros("next_poll") - F.unix_micros("datetime"), F.lit(0))
     timed = timed.withColumns({
         "observed": F.when(F.col("vehicles").isNotNull(), micros).otherwise(0),
         "empty": F.when(F.col("vehicles") <= 0, micros).otherwise(0),
     })
-    history = Window.partitionBy("system", "station_id").orderBy("datetime")
+    history = Window.partitionBy("station_id", "system").orderBy("datetime")
     goes_on = (F.lag("empty").over(history) > 0) & (F.lag("next_poll").over(history) == F.col("datetime"))
     begins = F.when((F.col("empty") > 0) & ~F.coalesce(goes_on, F.lit(False)), 1).otherwise(0)
     stretches = (

@@ -139,3 +139,10 @@ def test_sum_over_days_equals_sum_over_hours(spark):
 def test_readings_are_shuffled_once(spark, job):
     plan = job(polls(spark, [(at(0), "1", "b", 3), (at(5), "1", "b", 1)]))._jdf.queryExecution().executedPlan().toString()
     assert len(re.findall(r"Exchange hashpartitioning\([^\n]*station_id", plan)) == 1
+
+
+@pytest.mark.parametrize("job", [tr.snapshot_deltas, stations.station_empty_time, lambda rows: fleet.truck_moves(rows, 5)])
+def test_more_readings_get_more_partitions(spark, job, monkeypatch):
+    monkeypatch.setattr(tr, "READINGS_PER_TASK", 2)
+    plan = job(polls(spark, [(at(i), str(i), "b", 3) for i in range(40)]))._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"Exchange hashpartitioning\([^\n]*station_id[^\n]*, 21\)", plan)
