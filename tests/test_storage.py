@@ -101,3 +101,16 @@ def test_appended_partitions_have_one_file_each(spark, tmp_path):
     store.append_rows(rows, str(tmp_path / "log"), ["part"], 1)
     assert len(list((tmp_path / "log").rglob("*.parquet"))) == 4
     assert spark.read.parquet(str(tmp_path / "log")).count() == 800
+
+
+def test_files_of_the_change_logs_do_not_grow_with_the_systems(spark, tmp_path):
+    names = [f"s{i}" for i in range(6)]
+    reg = spark.createDataFrame([(name, "UTC") for name in names], "name string, tz string")
+    old = [(name, "station", dt.datetime(2024, month, 15, 12), "a", "b", 1, 0) for name in names for month in (1, 2)]
+    new = [(name, "station", dt.datetime(2024, 2, 15, 12), "a", "b", 2, 1) for name in names]
+    schema = "system string, feed string, datetime timestamp, station_id string, vehicle_type_id string, trips bigint, returns bigint"
+    store.start_changes(spark, reg, str(tmp_path), spark.createDataFrame(old, schema))
+    store.add_changes(spark, reg, str(tmp_path), spark.createDataFrame(new, schema), 1)
+    assert [len(list((tmp_path / log).rglob("*.parquet"))) for log in ("base", "changes", "hourly")] == [2, 1, 12]
+    stored = store.read_activity(spark, str(tmp_path / "hourly")).groupBy("month").agg(F.sum("trips"), F.sum("returns"))
+    assert sorted(map(tuple, stored.collect())) == [(1, 6, 0), (2, 18, 6)]
