@@ -114,3 +114,12 @@ def test_files_of_the_change_logs_do_not_grow_with_the_systems(spark, tmp_path):
     assert [len(list((tmp_path / log).rglob("*.parquet"))) for log in ("base", "changes", "hourly")] == [2, 1, 12]
     stored = store.read_activity(spark, str(tmp_path / "hourly")).groupBy("month").agg(F.sum("trips"), F.sum("returns"))
     assert sorted(map(tuple, stored.collect())) == [(1, 6, 0), (2, 18, 6)]
+
+
+def test_outcomes_and_failures_of_all_systems_share_files(spark, tmp_path):
+    feeds.ingest_station_status(spark, data_dir("sf0.01"), warehouse=str(tmp_path))
+    docs = spark.read.parquet(f"{data_dir('sf0.01')}/feed_docs.parquet").where("feed_name = 'station_status'")
+    outcomes = tmp_path / "raw" / "poll_outcomes"
+    assert docs.select("system").distinct().count() > 1
+    assert len(list(outcomes.rglob("*.parquet"))) == docs.select(F.to_date("fetched_at")).distinct().count()
+    assert spark.read.parquet(str(outcomes)).count() == docs.count()
