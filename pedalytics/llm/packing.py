@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -20,9 +21,13 @@ END = 1
 SEQUENCE_TOKENS = 4096
 #: Pieces that one task packs together; every such group wastes less than one sequence or so.
 GROUP_PIECES = 16_384
+#: Distinct words that a worker remembers: encoding a word takes far longer than looking it up.
+KNOWN_WORDS = 1_000_000
 
 
+@lru_cache(1)
 def _word_ids(path: str) -> PieceCache:
+    """The ids of words; a worker keeps them from one task to the next."""
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(path)
@@ -31,7 +36,7 @@ def _word_ids(path: str) -> PieceCache:
     def encode(found: list[bytes]) -> list[list[int]]:
         return [x.ids for x in tokenizer.encode_batch([x.decode() for x in found], add_special_tokens=False)]
 
-    return PieceCache(encode)
+    return PieceCache(encode, KNOWN_WORDS)
 
 
 def token_pieces(documents: DataFrame, tokenizer: str, length: int = SEQUENCE_TOKENS) -> DataFrame:

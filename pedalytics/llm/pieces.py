@@ -20,32 +20,37 @@ def gather(values: np.ndarray, starts: np.ndarray, counts: np.ndarray) -> np.nda
 
 
 class PieceCache:
-    """Looks up the ids of pieces by their hashes and encodes those not yet seen with `encode`."""
+    """Looks up the ids of pieces by their hashes and encodes those not yet seen with `encode`.
 
-    def __init__(self, encode: Callable[[list[bytes]], list[list[int]]]) -> None:
-        self.encode = encode
+    It remembers up to about `pieces` pieces of ordinary length, in flat arrays: some 30 bytes each.
+    """
+
+    def __init__(self, encode: Callable[[list[bytes]], list[list[int]]], pieces: int = CACHE_PIECES) -> None:
+        self.encode, self.pieces = encode, pieces
         self.clear()
 
     def clear(self) -> None:
-        self.index: dict[int, int] = {}
-        self.ids, self.start, self.count = array("I"), array("q"), array("q")
+        self.hashes, self.start, self.count = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int32)
+        self.ids = array("I")
 
     def tokens(self, data: np.ndarray, start: np.ndarray, end: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all pieces data[start:end] in a row, and how many each piece has."""
-        if len(self.index) > CACHE_PIECES:
+        if len(self.hashes) > self.pieces or len(self.ids) > 8 * self.pieces:
             self.clear()
         distinct, first, inverse = np.unique(hashes, return_index=True, return_inverse=True)
-        slots = np.fromiter((self.index.get(h, -1) for h in distinct.tolist()), np.int64, len(distinct))
-        new = np.flatnonzero(slots < 0)
+        slots = np.searchsorted(self.hashes, distinct)
+        new = np.flatnonzero(np.isin(distinct, self.hashes, assume_unique=True, invert=True))
         if len(new):
             found = [data[a:b].tobytes() for a, b in zip(start[first[new]], end[first[new]], strict=True)]
-            slots[new] = np.arange(len(new)) + len(self.start)
-            self.index.update(zip(distinct[new].tolist(), slots[new].tolist(), strict=True))
-            for first in range(0, len(found), ENCODED_PIECES):
-                for ids in self.encode(found[first:first + ENCODED_PIECES]):
-                    self.start.append(len(self.ids))
-                    self.count.append(len(ids))
+            before, counts = len(self.ids), []
+            for at in range(0, len(found), ENCODED_PIECES):
+                for ids in self.encode(found[at:at + ENCODED_PIECES]):
+                    counts.append(len(ids))
                     self.ids.extend(ids)
-        counts = np.frombuffer(self.count, np.int64)[slots] if len(slots) else slots
-        starts = np.frombuffer(self.start, np.int64)[slots] if len(slots) else slots
-        return gather(np.array(self.ids, np.uint32), starts[inverse], counts[inverse]), counts[inverse]
+            starts = before + np.cumsum([0, *counts[:-1]])
+            self.start = np.insert(self.start, slots[new], starts)
+            self.count = np.insert(self.count, slots[new], counts)
+            self.hashes = np.insert(self.hashes, slots[new], distinct[new])
+            slots = np.searchsorted(self.hashes, distinct)
+        counts = self.count[slots].astype(np.int64)[inverse]
+        return gather(np.array(self.ids, np.uint32), self.start[slots][inverse], counts), counts

@@ -129,6 +129,19 @@ def test_packing_holds_every_token_once_within_all_limits(documents):
         assert sorted(sequence["offset"]) == np.cumsum([0, *sequence.sort_values("offset")["length"]])[:-1].tolist()
 
 
+def test_a_worker_encodes_a_word_once(monkeypatch):
+    path, encoded = tokenizer("word_bpe_49k.json"), []
+    packing._word_ids.cache_clear()
+    monkeypatch.setattr(packing._word_ids(path), "encode", lambda words: [encoded.append(x) or [len(x), 7] for x in words])
+    text = np.frombuffer("".join(f"{i:06d}" for i in range(250_000)).encode(), np.uint8)  # made-up words of six digits
+    start = np.arange(0, len(text), 6)
+    for _ in range(3):  # as tasks do, one after the other
+        ids, counts = packing._word_ids(path).tokens(text, start, start + 6, start.astype(np.uint64)[::-1])
+        assert (ids.reshape(-1, 2) == [6, 7]).all() and (counts == 2).all()
+    assert len(encoded) == len(start)
+    packing._word_ids.cache_clear()
+
+
 def test_top_products_equal_all_products(spark):
     draw = np.random.default_rng(2)
     vectors = [[float(x) for x in draw.normal(size=6)] for _ in range(90)]
