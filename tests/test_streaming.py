@@ -10,6 +10,7 @@ from pedalytics.operators import health
 from pedalytics.operators import trips as tr
 from pedalytics.plans.inputs import registry
 from pedalytics.streaming.alerts import stream_feed_alerts
+from pedalytics.streaming.common import run_available, table_stream
 from pedalytics.streaming.trips import stream_trip_rollup
 
 T0 = dt.datetime(2024, 11, 2, 22, 0)
@@ -33,6 +34,17 @@ def poll_rows(i):
             for k, (sys_, st) in enumerate([("x", "1"), ("x", "2"), ("y", "1")])]
 
 
+def test_a_table_may_be_files_or_a_folder_of_files(spark, tmp_path):
+    (tmp_path / "station_polls.parquet").mkdir()
+    write(tmp_path, "station_polls.parquet/part-0.parquet", poll_rows(0), POLLS)
+    write(tmp_path, "station_polls.parquet/part-1.parquet", poll_rows(1), POLLS)
+    write(tmp_path, "station_polls_late.parquet", poll_rows(2), POLLS)
+    counts = []
+    polls = table_stream(spark, str(tmp_path), "station_polls")
+    run_available(polls.writeStream.foreachBatch(lambda df, _: counts.append(df.count())), str(tmp_path / "checkpoint"))
+    assert sum(counts) == 9
+
+
 def test_trip_rollup_matches_batch_after_restart_and_late_file(spark, tmp_path):
     data = str(tmp_path / "data")
     os.makedirs(data)
