@@ -38,6 +38,21 @@ def test_write_replaces_only_touched_partitions(spark, tmp_path):
     assert stored == {(1, 1), (3, 5)}
 
 
+def test_days_of_whole_feeds_are_rebuilt_in_one_file_a_month(spark, tmp_path):
+    reg = registry(spark, data_dir("sf0.001"))
+    hourly, daily = str(tmp_path / "hourly"), str(tmp_path / "daily")
+    system = reg.first()["name"]
+    rows = [(system, dt.datetime(2024, month, 15, hour), str(station), "b", 1, 2)
+            for month in (1, 3) for hour in (15, 16) for station in range(50)]
+    for feed in ("station", "free_bike"):
+        store.write_activity(spark.createDataFrame(rows, ACTIVITY), reg, hourly, feed)
+    store.rebuild_daily(spark, reg, hourly, daily, spark.createDataFrame([(system, "station")], "system string, feed string"))
+    stored = store.read_activity(spark, daily).collect()
+    assert {(r.feed, r.month, r.station_id, r.trips, r.returns) for r in stored} == {
+        ("station", month, str(station), 2, 4) for month in (1, 3) for station in range(50)}
+    assert len(stored) == 100 and len(list((tmp_path / "daily").rglob("*.parquet"))) == 2
+
+
 def test_increment_applied_twice_counts_once(spark, tmp_path):
     folder, wh = data_dir("sf0.001"), str(tmp_path)
     once = totals(history.merge_hourly_increment(spark, folder, warehouse=wh))
